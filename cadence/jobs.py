@@ -492,15 +492,11 @@ def full_genre_study(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streaming
 
-def _table_path(folder: str, name: str) -> str:
-    return f"{folder.rstrip('/')}/{name}.parquet"
-
-
 def stream_catalog_to_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus kept current from a stream of catalog fetches."""
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_corpus", _slug(folder))
-    fetches = streams.stream_source(spark, _table_path(folder, "song_catalog"), _t(spark, folder, "song_catalog").schema)
+    fetches = streams.stream_source(spark, folder, _t(spark, folder, "song_catalog").schema, glob="song_catalog.parquet")
     artists = names.prepare_artist_lists(_t(spark, folder, "list_lines")).checkpoint(eager=True)
     streams.run_to_completion(streams.catalog_to_corpus(fetches, artists, base, f"{base}/_checkpoint"))
     return spark.read.parquet(f"{base}/corpus").select("genre", "file_title", "song_id", "artist_name", "lyrics")
@@ -510,7 +506,7 @@ def stream_song_features(spark: SparkSession, folder: str) -> DataFrame:
     """Line-structure features appended as lyric files arrive."""
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_features", _slug(folder))
-    files = streams.stream_source(spark, _table_path(folder, "song_files"), _t(spark, folder, "song_files").schema)
+    files = streams.stream_source(spark, folder, _t(spark, folder, "song_files").schema, glob="song_files.parquet")
     streams.run_to_completion(streams.song_features(files, f"{base}/table", f"{base}/_checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
@@ -523,7 +519,7 @@ def stream_predict_new_songs(spark: SparkSession, folder: str) -> DataFrame:
     model = train_full_model(_rows(spark, folder))
     model.vocabulary = model.vocabulary.checkpoint(eager=True)
     model.model.weights = model.model.weights.checkpoint(eager=True)
-    fetches = streams.stream_source(spark, _table_path(folder, "song_catalog"), _t(spark, folder, "song_catalog").schema)
+    fetches = streams.stream_source(spark, folder, _t(spark, folder, "song_catalog").schema, glob="song_catalog.parquet")
 
     def score(docs: DataFrame) -> DataFrame:
         return score_texts(model, docs, "lyrics")

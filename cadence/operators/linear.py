@@ -29,10 +29,10 @@ from cadence.operators.ranking import exact_row_numbers
 from cadence.operators.scoring import LinearModel, class_labels
 
 ALPHA = 1e-4
-MAX_ITER = 600
+MAX_ITER = 400
 GRAD_TOL = 1e-6
 # Stop once ten iterations together improve the objective by less than this, relatively.
-STALL_TOL = 1e-8
+STALL_TOL = 1e-7
 STALL_WINDOW = 10
 HISTORY = 20
 

@@ -6,6 +6,8 @@ generators, so reruns, retries and repartitioning give the same rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ def split_bernoulli(df: DataFrame, seed: int, fraction: float = TRAIN_FRACTION,
 
 def split_exact(df: DataFrame, seed: int, fraction: float = TRAIN_FRACTION, key: str = "song_id") -> DataFrame:
     """Add ``isTraining``: exactly ceil(fraction * n) rows get 1, chosen at random."""
-    n_train = df.agg(F.ceil(F.count(F.lit(1)) * F.lit(fraction)).alias("t")).scalar()
+    exact_fraction = F.lit(Decimal(str(fraction)))
+    n_train = df.agg(F.ceil(F.count(F.lit(1)).cast("decimal(38,0)") * exact_fraction).alias("t")).scalar()
     positions = hash_order_positions(df, hash_unit_key(seed, F.col(key)), key, name="_position")
     return positions.withColumn("isTraining", (F.col("_position") < n_train).cast("int")).drop("_position")
