@@ -166,7 +166,7 @@ def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA
         W = np.vstack([np.zeros(vocabulary_size), W[0]])
         b = np.array([0.0, b[0]])
     table = pa.table({"idx": pa.array(np.arange(vocabulary_size, dtype=np.int32)), "w": pa.array(list(W.T))})
-    coefficients = spark.createDataFrame(table.to_pandas(), "idx int, w array<double>")
+    coefficients = spark.createDataFrame(table)
     return LinearModel(classes, [float(v) for v in b], terms.join(coefficients, "idx").select("term", "w"))
 
 
