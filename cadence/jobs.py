@@ -190,7 +190,9 @@ def cleaned_lyrics_text(spark: SparkSession, folder: str) -> DataFrame:
     """Lemmatized text without stop words per lyric file, 400 characters or more."""
     features_ = lines.line_features(read_corpus(spark, folder))
     cleaned = words.with_cleaned_text(features_, "path", _t(spark, folder, "stop_words"), _t(spark, folder, "lemmas"))
-    return words.filter_min_length(cleaned).select("path", "genre", "cleaned_lyrics")
+    # Cached so the length filter reads the cleaned text instead of recomputing it.
+    cleaned = cleaned.select("path", "genre", "cleaned_lyrics").persist()
+    return words.filter_min_length(cleaned)
 
 
 def cap_per_genre(spark: SparkSession, folder: str) -> DataFrame:

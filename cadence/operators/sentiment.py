@@ -149,8 +149,9 @@ def with_sentiment(features: DataFrame, lexicon: DataFrame, scorer: str = "plain
     valences = _valences(lexicon)
     if scorer == "plain":
         scored = F.filter(lines, lambda line: has_min_spaces(line))
-        scores = F.transform(scored, lambda line: plain_line_score(line, valences))
-        return features.select("*", *profile_from_scores(scores))
+        # The scores are their own column so the four shares read them once.
+        with_scores = features.withColumn("_scores", F.transform(scored, lambda line: plain_line_score(line, valences)))
+        return with_scores.select("*", *profile_from_scores(F.col("_scores"))).drop("_scores")
     exploded = features.select(key, F.explode(lines).alias("line")).where(has_min_spaces(F.col("line")))
     per_song = contextual_scores(exploded, valences).groupBy(key).agg(
         F.count(F.lit(1)).alias("_k"),

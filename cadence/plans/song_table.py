@@ -27,8 +27,8 @@ def build_song_table(files: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     """Feature rows keyed by file path, with the columns of FEATURE_COLUMNS."""
     songs = corpus_ops.read_corpus(files)
     structured = lines.line_features(songs)
-    cleaned = words.filter_min_length(
-        words.with_cleaned_text(structured, "path", stop_words, lemmas)).persist()
+    # Cached before the length filter, which would otherwise recompute the cleaned text.
+    cleaned = words.filter_min_length(words.with_cleaned_text(structured, "path", stop_words, lemmas).persist())
     cap = corpus_ops.smallest_class_size(corpus_ops.class_counts(files))
     kept = corpus_ops.cap_per_genre(cleaned.select("path", "genre"), cap).select("path")
     capped = cleaned.join(kept, "path", "left_semi")
