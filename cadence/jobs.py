@@ -84,7 +84,8 @@ def prepare_artist_lists(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------- catalog
 
 def _latest(spark: SparkSession, folder: str) -> DataFrame:
-    return catalog.latest_fetches(_t(spark, folder, "song_catalog"))
+    """The latest fetch of each song, without its lyrics, which these jobs do not read."""
+    return catalog.latest_fetches(_t(spark, folder, "song_catalog").drop("lyrics"))
 
 
 def exclude_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,7 +136,7 @@ def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current snapshot of the catalog, one row per song, upserted from the fetches."""
     from cadence.plans.snapshot import upsert_latest
     path = work_path(spark, "catalog_snapshot", _slug(folder))
-    return upsert_latest(_t(spark, folder, "song_catalog"), path)
+    return upsert_latest(_t(spark, folder, "song_catalog"), path, batch_id=0)
 
 
 # ---------------------------------------------------------------------- corpus
@@ -498,17 +499,17 @@ def stream_catalog_to_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Corpus kept current from a stream of catalog fetches."""
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_corpus", _slug(folder))
-    fetches = streams.stream_source(spark, folder, _t(spark, folder, "song_catalog").schema, glob="song_catalog.parquet")
+    fetches = streams.table_stream(spark, folder, "song_catalog", _t(spark, folder, "song_catalog").schema)
     artists = names.prepare_artist_lists(_t(spark, folder, "list_lines")).checkpoint(eager=True)
     streams.run_to_completion(streams.catalog_to_corpus(fetches, artists, base, f"{base}/_checkpoint"))
-    return spark.read.parquet(f"{base}/corpus").select("genre", "file_title", "song_id", "artist_name", "lyrics")
+    return streams.current_corpus(spark, base, "genre string, file_title string, song_id long, artist_name string, lyrics string")
 
 
 def stream_song_features(spark: SparkSession, folder: str) -> DataFrame:
     """Line-structure features appended as lyric files arrive."""
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_features", _slug(folder))
-    files = streams.stream_source(spark, folder, _t(spark, folder, "song_files").schema, glob="song_files.parquet")
+    files = streams.table_stream(spark, folder, "song_files", _t(spark, folder, "song_files").schema)
     streams.run_to_completion(streams.song_features(files, f"{base}/table", f"{base}/_checkpoint"))
     return spark.read.parquet(f"{base}/table")
 
@@ -516,19 +517,19 @@ def stream_song_features(spark: SparkSession, folder: str) -> DataFrame:
 def stream_predict_new_songs(spark: SparkSession, folder: str) -> DataFrame:
     """One current genre prediction per catalog song, kept up to date from a stream."""
     from cadence.plans.classify import score_texts, train_full_model
+    from cadence.plans.snapshot import read_snapshot
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_predictions", _slug(folder))
     model = train_full_model(_rows(spark, folder))
     model.vocabulary = model.vocabulary.checkpoint(eager=True)
     model.model.weights = model.model.weights.checkpoint(eager=True)
-    fetches = streams.stream_source(spark, folder, _t(spark, folder, "song_catalog").schema, glob="song_catalog.parquet")
+    fetches = streams.table_stream(spark, folder, "song_catalog", _t(spark, folder, "song_catalog").schema)
 
     def score(docs: DataFrame) -> DataFrame:
         return score_texts(model, docs, "lyrics")
 
     streams.run_to_completion(streams.predictions(fetches, score, f"{base}/state", f"{base}/_checkpoint"))
-    state = spark.read.parquet(f"{base}/state")
-    return state.where(F.col("predicted_group").isNotNull()).select("song_id", "predicted_group")
+    return read_snapshot(spark, f"{base}/state").where(F.col("predicted_group").isNotNull()).select("song_id", "predicted_group")
 
 
 def _slug(path: str) -> str:

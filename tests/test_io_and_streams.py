@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.corpus import read_corpus
 from cadence.operators.lines import line_structure_features
-from cadence.plans.snapshot import upsert_latest
+from cadence.plans.snapshot import complete_versions, read_snapshot, upsert_latest
 from cadence.sources.sinks import SONG_TABLE_SCHEMA, read_csv_table, write_csv_table
 from cadence.streaming import jobs as streams
 
@@ -69,3 +69,30 @@ def test_song_feature_stream_restarts_without_duplicates(spark):
     assert got.count() == 6
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
     assert got.where(F.col("verse_chorus_cnt") != 1).count() == 0
+
+
+def test_snapshot_takes_new_columns_and_survives_an_unfinished_batch(spark):
+    path = tempfile.mkdtemp(prefix="snap-") + "/t"
+    upsert_latest(spark.createDataFrame([_fetch(i, 1, i) for i in range(20)], SCHEMA), path, 0)
+    later = spark.createDataFrame([_fetch(i, 2, i) for i in range(15, 40)], SCHEMA).withColumn("region", F.lit("x"))
+    upsert_latest(later, path, 1)
+    unfinished = spark.createDataFrame([_fetch(1, 9, 99)], SCHEMA)
+    unfinished.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}/batch-2")
+    rows = {r.song_id: r for r in read_snapshot(spark, path).collect()}
+    assert len(rows) == 40 and rows[1].popularity == 1 and rows[3].region is None and rows[16].region == "x"
+    for batch in range(2, 20):
+        snapshot = upsert_latest(spark.createDataFrame([_fetch(100, batch, batch)], SCHEMA), path, batch)
+    assert complete_versions(spark, path, "base") and snapshot.count() == 41
+
+
+def test_corpus_stream_forgets_songs_that_lost_their_lyrics(spark):
+    source, base = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    artists = spark.createDataFrame([("rock", "artist")], "genre string, artist string")
+    columns = "genre string, file_title string, song_id long, artist_name string, lyrics string"
+    counts = []
+    for day, lyrics in ((1, "la la"), (2, None)):
+        spark.createDataFrame([_fetch(1, day, 5, lyrics)], SCHEMA).write.mode("append").parquet(f"{source}/song_catalog.parquet")
+        fetches = streams.table_stream(spark, source, "song_catalog", spark.createDataFrame([], SCHEMA).schema)
+        streams.run_to_completion(streams.catalog_to_corpus(fetches, artists, base, f"{base}/_checkpoint"))
+        counts.append(streams.current_corpus(spark, base, columns).count())
+    assert counts == [1, 0]
