@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     which Spark splits; each round is a table in the shared folder.
     """
     a, b = edges.columns
-    edges = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    edges = stored(edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(), "edges")
     state = None
     while True:
         both = edges.union(edges.select("v", "u").toDF("u", "v"))

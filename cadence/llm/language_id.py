@@ -27,6 +27,7 @@ SAMPLE_TEXTS = 1000  # per language, about; whole texts are taken
 REJECT_QUANTILE, REJECT_MARGIN = 0.999, 1.0  # of the strangeness of the sample's texts, and bits added
 SHORT_TEXT_BITS = 40.0  # allowed on top, over a whole text
 UNDETERMINED = "und"
+SCORED_BYTES = 1 << 19  # of text at a time; each letter takes some hundred bytes while it is scored
 
 _EDGE = 1  # symbol of anything between words; 0 stands before a word's edge
 
@@ -140,7 +141,7 @@ def _teller(model, carry: list[str]):
     def tell(batches):
         models: LanguageModels = model.value
         names = np.array([*models.languages, UNDETERMINED], object)
-        for batch in chunks(batches, "text"):
+        for batch in chunks(batches, "text", SCORED_BYTES):
             letters, bounds = _symbols(batch.column("text"))
             size = np.diff(bounds)
             bits = models.bits(letters)
