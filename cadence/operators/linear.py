@@ -9,32 +9,28 @@ c on positive rows and 1 on negative rows, b unpenalized, and the modified
 Huber loss L(z) = 0 for z >= 1, (1 - z)^2 for -1 <= z < 1, -4z below.  With
 two classes one model is fit and each side uses its own class weight.
 
-MLlib has no such loss, so the minimizer is found with L-BFGS.  Each loss and
-gradient evaluation is one distributed pass: the training documents are kept
-as cached sparse rows, the current weights are broadcast, every partition
-returns its partial gradient over the terms it touches, and only the
-model-sized update runs on the driver.  The objective is convex and smooth,
-so L-BFGS converges to the exact minimizer up to its tolerance.
+MLlib has no such loss.  The minimizing w is a combination of training rows, so
+the search needs one number per row and class, and the rows' inner products,
+but no array as long as the vocabulary.  Spark adds up the inner products over
+blocks of terms; the driver solves for the rows' numbers, and Spark turns them
+into a weights table.  Rows are bounded by ``FIT_ROWS``, terms are not.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.ranking import exact_row_numbers
-from cadence.operators.scoring import LinearModel, class_labels
+from cadence.operators.scoring import LinearModel
 
 ALPHA = 1e-4
-MAX_ITER = 400
-GRAD_TOL = 1e-6
-# Stop once ten iterations together improve the objective by less than this, relatively.
-STALL_TOL = 1e-7
-STALL_WINDOW = 10
-HISTORY = 20
+# Training documents that a model is fitted on; of more, a random sample is taken.
+FIT_ROWS = 5000
+TERMS_AT_ONCE = 1024
+TILE_VALUES = 1 << 17
+MAX_STEPS = 100
 
 
 def balanced_class_weights(labels: DataFrame, column: str = "label") -> DataFrame:
@@ -44,176 +40,134 @@ def balanced_class_weights(labels: DataFrame, column: str = "label") -> DataFram
     return counts.withColumn("weight", totals.select(F.col("n") / (F.col("k") * 1.0)).scalar() / F.col("n_c"))
 
 
-def _sparse_rows(weights: DataFrame, labels: DataFrame, classes: list):
-    """Index the terms and gather each training document as (label index, idx[], val[])."""
-    terms = exact_row_numbers(weights.select("term").distinct(), ["term"], name="idx").withColumn(
-        "idx", (F.col("idx") - 1).cast("int"))
-    vocabulary_size = terms.count()
-    class_index = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    entries = weights.join(terms, "term").groupBy("song_id").agg(
-        F.array_sort(F.collect_list(F.struct("idx", "weight"))).alias("e"))
-    rows = labels.join(entries, "song_id", "left").select(
-        F.element_at(class_index, F.col("label")).cast("int").alias("y"),
-        F.coalesce(F.transform("e", lambda s: s["idx"]), F.array().cast("array<int>")).alias("idx"),
-        F.coalesce(F.transform("e", lambda s: s["weight"]), F.array().cast("array<double>")).alias("val"),
-    )
-    return terms, vocabulary_size, rows
-
-
-def _kernels():
-    """Per-partition numpy kernels.
+def _kernels(n: int):
+    """Functions over Arrow batches that sum the inner products of ``n`` rows.
 
     They are nested so that Spark ships them to the executors by value,
-    together with the closure, whatever the executors have installed.
+    whatever the executors have installed.
     """
 
-    def _block(rows) -> dict:
-        """A partition's documents as flat numpy arrays (one cached block per partition)."""
-        y, idx, val, lengths = [], [], [], []
-        for r in rows:
-            y.append(r["y"])
-            idx.extend(r["idx"])
-            val.extend(r["val"])
-            lengths.append(len(r["idx"]))
-        lengths = np.asarray(lengths, dtype=np.int64)
-        return {
-            "y": np.asarray(y, dtype=np.int64),
-            "row": np.repeat(np.arange(len(lengths)), lengths),
-            "idx": np.asarray(idx, dtype=np.int64),
-            "val": np.asarray(val, dtype=np.float64),
-        }
-
-
-    def targets(block: dict, k: int, binary: bool, s_pos):
-        positive = block["y"] == (1 if binary else k)
-        return np.where(positive, 1.0, -1.0), np.where(positive, s_pos[k][0], s_pos[k][1])
-
-
-    def _block_pass(block: dict, W: np.ndarray, b: np.ndarray, s_pos, binary: bool):
-        """Loss sum, intercept gradient and sparse weight gradient of one block."""
-        n_rows = block["y"].shape[0]
-        row, idx, val = block["row"], block["idx"], block["val"]
-        used, local = np.unique(idx, return_inverse=True)
-        loss = np.zeros(W.shape[0])
-        gb = np.zeros(W.shape[0])
-        grad = np.zeros((W.shape[0], used.shape[0]))
-        for k in range(W.shape[0]):
-            y, s = targets(block, k, binary, s_pos)
-            z = y * (np.bincount(row, weights=W[k, idx] * val, minlength=n_rows) + b[k])
-            per_row = np.where(z >= 1, 0.0, np.where(z >= -1, (1 - z) ** 2, -4 * z))
-            slope = np.where(z >= 1, 0.0, np.where(z >= -1, -2 * (1 - z), -4.0))
-            g = s * y * slope
-            loss[k] = float(np.sum(s * per_row))
-            gb[k] = float(np.sum(g))
-            grad[k] = np.bincount(local, weights=g[row] * val, minlength=used.shape[0])
-        return used, grad, gb, loss
-
-
-    return _block, _block_pass
+    def products(batches):
+        """Inner products over the terms of one partition, in tiles of whole rows."""
+        batches = [batch for batch in batches if batch.num_rows]
+        if not batches:
+            return
+        row, term, x = (np.concatenate([batch.column(name).to_numpy() for batch in batches]) for name in ("row", "term", "x"))
+        _, term, uses = np.unique(term, return_inverse=True, return_counts=True)
+        shared = uses[term] > 1
+        # A term of one row adds to that row's own product only.
+        gram = np.diag(np.bincount(row[~shared], x[~shared] ** 2, n).astype(float))
+        order = np.flatnonzero(shared)[np.argsort(term[shared], kind="stable")]
+        row, x, term = row[order], x[order], np.unique(term[order], return_inverse=True)[1]
+        for start in range(0, int(term.max(initial=-1)) + 1, TERMS_AT_ONCE):
+            low, high = np.searchsorted(term, (start, start + TERMS_AT_ONCE))
+            dense = np.zeros((n, TERMS_AT_ONCE))
+            np.add.at(dense, (row[low:high], term[low:high] - start), x[low:high])
+            gram += dense @ dense.T
+        height = max(1, TILE_VALUES // n)
+        for first in range(0, n, height):
+            yield pa.RecordBatch.from_pydict({"first": [first], "tile": [gram[first : first + height].tobytes()]})
+
+    def add_tiles(batches):
+        """Sum of each tile; tiles arrive sorted."""
+        first, total = None, None
+        for batch in batches:
+            for at, tile in zip(batch.column("first").to_pylist(), batch.column("tile")):
+                values = np.frombuffer(tile.as_py())
+                if at == first:
+                    total += values
+                    continue
+                if total is not None:
+                    yield pa.RecordBatch.from_pydict({"first": [first], "tile": [total.tobytes()]})
+                first, total = at, values.copy()
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"first": [first], "tile": [total.tobytes()]})
+
+    return products, add_tiles
+
+
+def _inner_products(entries: DataFrame, n: int) -> np.ndarray:
+    """The n x n inner products of the rows in ``row, term, x``."""
+    products, add_tiles = _kernels(n)
+    kind = "first long, tile binary"
+    tiles = entries.repartition("term").mapInArrow(products, kind)
+    summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).collect()
+    if not summed:
+        return np.zeros((n, n))
+    return np.frombuffer(b"".join(r.tile for r in sorted(summed, key=lambda r: r.first))).reshape(n, n)
+
+
+def _solve(gram: np.ndarray, y: np.ndarray, s: np.ndarray, alpha: float) -> tuple[np.ndarray, float]:
+    """The rows' coefficients and the intercept that minimize the loss.
+
+    The loss is quadratic as long as no row changes its branch, so each Newton
+    step solves one linear system over the rows on the quadratic branch.
+    """
+    n = len(y)
+    a, b, inner = np.zeros(n), 0.0, np.zeros(n)
+
+    def objective(a: np.ndarray, b: float, inner: np.ndarray) -> float:
+        z = y * (inner + b)
+        return float(s @ np.where(z >= 1, 0.0, np.where(z >= -1, (1 - z) ** 2, -4 * z)) / n + alpha / 2 * a @ inner)
+
+    value = objective(a, b, inner)
+    for _ in range(MAX_STEPS):
+        z = y * (inner + b)
+        bent = np.flatnonzero((z < 1) & (z >= -1))
+        if not len(bent):
+            bent = np.arange(n)
+        goal = np.where(z < -1, 4 * s * y / (n * alpha), 0.0)
+        goal[bent] = 0.0
+        system = gram[np.ix_(bent, bent)] + np.diag(n * alpha / (2 * s[bent]))
+        own, level = np.linalg.solve(system, np.column_stack((y[bent] - gram[bent] @ goal, np.ones(len(bent))))).T
+        b_goal = (own.sum() + goal.sum()) / level.sum()
+        goal[bent] = own - b_goal * level
+        a_move, b_move = goal - a, b_goal - b
+        inner_move = gram @ a_move
+        pull = s * y * np.where(z >= 1, 0.0, np.where(z >= -1, -2 * (1 - z), -4.0)) / n
+        slope = pull @ (inner_move + b_move) + alpha * inner @ a_move
+        if slope > -1e-13 * max(value, 1e-3):
+            break
+        step = 1.0
+        while (new := objective(a + step * a_move, b + step * b_move, inner + step * inner_move)) > value + 1e-4 * step * slope and step > 1e-9:
+            step /= 2
+        a, b, inner, value = a + step * a_move, b + step * b_move, inner + step * inner_move, new
+    return a, float(b)
 
 
 def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA, classes: list | None = None,
-                     max_iter: int = MAX_ITER, tol: float = GRAD_TOL) -> LinearModel:
+                     fit_rows: int = FIT_ROWS) -> LinearModel:
     """Fit the one-vs-rest modified Huber model on training term weights.
 
     ``weights`` holds ``song_id, term, weight`` of training documents
     restricted to the vocabulary; ``labels`` holds ``song_id, label`` of every
-    training document (documents without terms still count in n).
+    training document (documents without terms still count in n).  Beyond
+    ``fit_rows`` documents, that many are chosen by a hash of their key.
     """
     spark = weights.sparkSession
-    sc = spark.sparkContext
-    classes = classes or class_labels(labels)
-    n_classes = len(classes)
-    binary = n_classes == 2
-    sizes = {r["label"]: r["n_c"] for r in labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_c")).collect()}
-    n = sum(sizes.values())
-    class_weight = [n / (n_classes * sizes[c]) for c in classes]
-    s_pos = [(class_weight[1], class_weight[0])] if binary else [(class_weight[k], 1.0) for k in range(n_classes)]
-    n_models = 1 if binary else n_classes
-    terms, vocabulary_size, rows = _sparse_rows(weights, labels, classes)
-    _block, _block_pass = _kernels()
-    # Each partition's documents become one numpy block, cached for every pass.
-    blocks = (
-        rows.repartition(sc.defaultParallelism).rdd
-        .mapPartitions(lambda it: [_block(it)])
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        def evaluate(x: np.ndarray):
-            W = x[: n_models * vocabulary_size].reshape(n_models, vocabulary_size)
-            b = x[n_models * vocabulary_size:]
-            state = sc.broadcast((W, b))
-            try:
-                parts = blocks.map(lambda blk: _block_pass(blk, state.value[0], state.value[1], s_pos, binary)).collect()
-            finally:
-                state.destroy()
-            grad = np.zeros((n_models, vocabulary_size))
-            gb = np.zeros(n_models)
-            loss = np.zeros(n_models)
-            for used, part_grad, part_gb, part_loss in parts:
-                grad[:, used] += part_grad
-                gb += part_gb
-                loss += part_loss
-            value = float(loss.sum() / n + 0.5 * alpha * np.sum(W * W))
-            return value, np.concatenate([(grad / n + alpha * W).ravel(), gb / n])
-
-        x = _lbfgs(evaluate, np.zeros(n_models * vocabulary_size + n_models), max_iter=max_iter, tol=tol)
-    finally:
-        blocks.unpersist()
-    W = x[: n_models * vocabulary_size].reshape(n_models, vocabulary_size)
-    b = x[n_models * vocabulary_size:]
+    chosen = labels.where(F.col("label").isNotNull()).orderBy(F.xxhash64("song_id"), "song_id").limit(fit_rows).collect()
+    label = np.array([r["label"] for r in chosen])
+    n, found = len(chosen), sorted(set(label.tolist()))
+    classes = classes or found
+    size = {c: int((label == c).sum()) for c in found}
+    balanced = {c: n / (len(found) * size[c]) for c in found}
+    kind = labels.schema["song_id"].dataType.simpleString()
+    places = spark.createDataFrame([(r["song_id"], k) for k, r in enumerate(chosen)], f"song_id {kind}, row long")
+    entries = weights.join(F.broadcast(places), "song_id").select("row", F.xxhash64("term").alias("term"), F.col("weight").alias("x"))
+    gram = _inner_products(entries, n)
+
+    binary = len(classes) == 2
+    rows, intercepts = [], []
+    for c in classes[1:] if binary else classes:
+        positive = label == c
+        others = balanced.get(classes[0], 1.0) if binary else 1.0
+        a, b = _solve(gram, np.where(positive, 1.0, -1.0), np.where(positive, balanced.get(c, 1.0), others), alpha)
+        rows.append(a)
+        intercepts.append(b)
     if binary:
-        W = np.vstack([np.zeros(vocabulary_size), W[0]])
-        b = np.array([0.0, b[0]])
-    table = pa.table({"idx": pa.array(np.arange(vocabulary_size, dtype=np.int32)), "w": pa.array(list(W.T))})
-    coefficients = spark.createDataFrame(table)
-    return LinearModel(classes, [float(v) for v in b], terms.join(coefficients, "idx").select("term", "w"))
-
-
-def _lbfgs(evaluate, x: np.ndarray, max_iter: int, tol: float, history: int = HISTORY) -> np.ndarray:
-    """Limited-memory BFGS with a backtracking Armijo line search."""
-    f, g = evaluate(x)
-    recent = [f]
-    s_list: list[np.ndarray] = []
-    y_list: list[np.ndarray] = []
-    for _ in range(max_iter):
-        if np.max(np.abs(g)) <= tol:
-            break
-        q = g.copy()
-        alphas = []
-        for s, y in zip(reversed(s_list), reversed(y_list)):
-            rho = 1.0 / np.dot(y, s)
-            a = rho * np.dot(s, q)
-            alphas.append((rho, a))
-            q -= a * y
-        if s_list:
-            q *= np.dot(s_list[-1], y_list[-1]) / np.dot(y_list[-1], y_list[-1])
-        else:
-            q /= max(1.0, np.linalg.norm(g))
-        for (s, y), (rho, a) in zip(zip(s_list, y_list), reversed(alphas)):
-            q += s * (a - rho * np.dot(y, q))
-        direction = -q
-        slope = np.dot(g, direction)
-        if slope >= 0:
-            direction, slope = -g, -np.dot(g, g)
-            s_list.clear()
-            y_list.clear()
-        step = 1.0
-        while True:
-            x_new = x + step * direction
-            f_new, g_new = evaluate(x_new)
-            if f_new <= f + 1e-4 * step * slope or step < 1e-12:
-                break
-            step *= 0.5
-        s_vec, y_vec = x_new - x, g_new - g
-        if np.dot(s_vec, y_vec) > 1e-12 * np.dot(y_vec, y_vec):
-            s_list.append(s_vec)
-            y_list.append(y_vec)
-            if len(s_list) > history:
-                s_list.pop(0)
-                y_list.pop(0)
-        x, f, g = x_new, f_new, g_new
-        recent.append(f)
-        if len(recent) > STALL_WINDOW and recent[-STALL_WINDOW - 1] - f <= STALL_TOL * max(1e-12, abs(f)):
-            break
-    return x
+        rows, intercepts = [np.zeros(n), *rows], [0.0, *intercepts]
+    shares = spark.createDataFrame(
+        [(r["song_id"], [float(a[k]) for a in rows]) for k, r in enumerate(chosen)], f"song_id {kind}, a array<double>")
+    sums = [F.sum(F.col("weight") * F.col("a")[k]) for k in range(len(classes))]
+    table = weights.join(F.broadcast(shares), "song_id").groupBy("term").agg(F.array(*sums).alias("w"))
+    return LinearModel(classes, intercepts, table)

@@ -103,3 +103,14 @@ def test_huber_reaches_the_minimum(spark):
             Wg[c] -= 0.2 * (X.T @ g + alpha * Wg[c])
             bg[c] -= 0.2 * g.sum()
     assert fitted <= _objective(Wg, bg, X, y, s_weights, alpha) + 1e-6
+
+
+def test_huber_with_two_classes_on_a_bounded_sample(spark):
+    rows = [(i, "up" if i % 2 else "down", 1.0) for i in range(40)]
+    weights = spark.createDataFrame(rows, "song_id long, term string, weight double")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "song_id long, label int")
+    for fit_rows in (40, 20):
+        model = fit_huber_linear(weights, labels, fit_rows=fit_rows)
+        test = spark.createDataFrame([(1, "up", 1.0), (2, "down", 1.0)], "song_id long, term string, x double")
+        got = {r.song_id: r.prediction for r in predict(model, test, test.select("song_id")).collect()}
+        assert got == {1: 1, 2: 0}
