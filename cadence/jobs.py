@@ -14,9 +14,11 @@ from cadence.operators import catalog, cleaning, corpus, features, lines, names,
 from cadence.operators.linear import balanced_class_weights as class_weight_table
 from cadence.session import work_path
 from cadence.sources.sinks import SONG_TABLE_SCHEMA, read_csv_table, write_csv_table
+from cadence.sources.stored import stored
 from cadence.sources.tables import read_table
 
 SEED = 42
+SHUFFLE_SEED = 43  # another order than the splits'
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -132,6 +134,21 @@ def collect_songs(spark: SparkSession, folder: str) -> DataFrame:
                                    work_path(spark, "corpus"))
 
 
+def collection_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre, what each step of the song collection keeps and loses."""
+    from cadence.plans import songs
+    artists = stored(names.prepare_artist_lists(_t(spark, folder, "list_lines")), "artists")
+    return songs.collection_report(artists, _t(spark, folder, "song_catalog"))
+
+
+def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected songs that are stored under genres of different coarse groups."""
+    from cadence.plans import songs
+    artists = stored(names.prepare_artist_lists(_t(spark, folder, "list_lines")), "artists")
+    corpus, _ = songs.collect_songs(artists, _t(spark, folder, "song_catalog"))
+    return songs.label_conflicts(corpus, _t(spark, folder, "genre_map"))
+
+
 def catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Current snapshot of the catalog, one row per song, upserted from the fetches."""
     from cadence.plans.snapshot import upsert_latest
@@ -191,9 +208,7 @@ def cleaned_lyrics_text(spark: SparkSession, folder: str) -> DataFrame:
     """Lemmatized text without stop words per lyric file, 400 characters or more."""
     features_ = lines.line_features(read_corpus(spark, folder))
     cleaned = words.with_cleaned_text(features_, "path", _t(spark, folder, "stop_words"), _t(spark, folder, "lemmas"))
-    # Cached so the length filter reads the cleaned text instead of recomputing it.
-    cleaned = cleaned.select("path", "genre", "cleaned_lyrics").persist()
-    return words.filter_min_length(cleaned)
+    return words.filter_min_length(cleaned.select("path", "genre", "cleaned_lyrics"))
 
 
 def cap_per_genre(spark: SparkSession, folder: str) -> DataFrame:
@@ -276,7 +291,7 @@ def clean_classifier_input(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_song_table(spark: SparkSession, folder: str) -> DataFrame:
     """First failed data guard per feature row; valid and quarantined rows are written apart."""
-    checked = cleaning.validate_song_table(_rows(spark, folder)).persist()
+    checked = cleaning.validate_song_table(_rows(spark, folder))
     checked.where(F.col("problem").isNull()).drop("problem").write.mode("overwrite").parquet(
         work_path(spark, "validated", "valid"))
     checked.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(
@@ -310,7 +325,7 @@ def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced rows in a reproducible random order."""
-    return sampling.shuffle_rows(balance_classes(spark, folder), SEED)
+    return sampling.shuffle_rows(balance_classes(spark, folder), SHUFFLE_SEED)
 
 
 def split_bernoulli(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,50 +339,42 @@ def ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
     return features.term_counts(_rows(spark, folder))
 
 
-def _model_counts(spark: SparkSession, folder: str):
+def _model_counts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Terms of all model rows, and the vocabulary of the training ones."""
     from cadence.plans.classify import model_rows
     rows = model_rows(_rows(spark, folder)).select("song_id", "isTraining", "cleaned_lyrics")
-    counts = features.term_counts(rows)
-    training = rows.where(F.col("isTraining") == 1).select("song_id")
-    return rows, counts, training
+    counts = features.term_counts(rows, carry=("isTraining",))
+    training = F.col("isTraining") == 1
+    return counts.drop("isTraining"), features.fit_vocabulary(counts.where(training), rows.where(training).count())
 
 
 def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary of the training model rows: terms in at most half of them."""
-    _, counts, training = _model_counts(spark, folder)
-    n_train = training.agg(F.count(F.lit(1))).scalar()
-    return features.fit_vocabulary(counts.join(training, "song_id", "left_semi"), n_train)
+    return _model_counts(spark, folder)[1]
 
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Unit-length term counts of all model rows over the training vocabulary."""
-    _, counts, _ = _model_counts(spark, folder)
-    return features.term_frequencies(counts, fit_vocabulary(spark, folder))
+    return features.term_frequencies(*_model_counts(spark, folder))
 
 
 def term_presence(spark: SparkSession, folder: str) -> DataFrame:
     """0/1 vocabulary features of all model rows."""
-    _, counts, _ = _model_counts(spark, folder)
-    return features.term_presence(counts, fit_vocabulary(spark, folder))
+    return features.term_presence(*_model_counts(spark, folder))
 
 
 def term_features(spark: SparkSession, folder: str) -> DataFrame:
     """Training and test term weights of the balanced, randomly split rows."""
-    split = split_bernoulli(spark, folder)
-    counts = features.term_counts(split)
-    training = split.where(F.col("is_train")).select("song_id")
-    n_train = training.agg(F.count(F.lit(1))).scalar()
-    vocabulary = features.fit_vocabulary(counts.join(training, "song_id", "left_semi"), n_train)
-    weights = features.term_frequencies(counts, vocabulary)
-    return weights.join(split.select("song_id", "is_train", F.col("group").alias("label")), "song_id").select(
-        "song_id", "is_train", "label", "term", "weight")
+    split = split_bernoulli(spark, folder).withColumnRenamed("group", "label")
+    counts = features.term_counts(split, carry=("is_train", "label"))
+    vocabulary = features.fit_vocabulary(counts.where("is_train"), split.where("is_train").count())
+    return features.term_frequencies(counts, vocabulary)
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
     """Per coarse group: a sketch estimate of its distinct terms."""
     rows = _rows(spark, folder).where(F.col("group").isNotNull())
-    counts = features.term_counts(rows).join(rows.select("song_id", "group"), "song_id")
-    return features.approx_vocabulary_size(counts)
+    return features.approx_vocabulary_size(features.term_counts(rows, carry=("group",)))
 
 
 def balanced_class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,47 +391,44 @@ def _predictions(spark: SparkSession, folder: str) -> dict:
     return published_split_predictions(_rows(spark, folder))
 
 
+def _term_data(spark: SparkSession, folder: str):
+    from cadence.plans.classify import build_term_data, published_split_docs
+    return build_term_data(published_split_docs(_rows(spark, folder)))
+
+
 def multinomial_nb(spark: SparkSession, folder: str) -> DataFrame:
     """Multinomial Naive Bayes predictions for the table's test rows."""
-    from cadence.plans.classify import build_term_data, published_split_docs, predict_test
-    from cadence.operators.naive_bayes import fit_multinomial_nb
-    from cadence.operators.scoring import class_labels
-    data = build_term_data(published_split_docs(_rows(spark, folder)))
-    training = data.docs.where(F.col("is_train"))
-    labels = training.select("song_id", "label")
-    weights = data.weights.join(training.select("song_id"), "song_id", "left_semi")
-    model = fit_multinomial_nb(weights, labels, data.vocabulary_size, classes=class_labels(labels))
-    return _test_predictions(data, model, data.weights, "weight")
+    from cadence.plans.classify import fit_multinomial, predict_test
+    data = _term_data(spark, folder)
+    return predict_test(data, fit_multinomial(data))
 
 
-def bernoulli_nb(spark: SparkSession, folder: str) -> DataFrame:
-    """Bernoulli Naive Bayes predictions for the table's test rows."""
-    from cadence.plans.classify import build_term_data, published_split_docs
-    from cadence.operators.naive_bayes import fit_bernoulli_nb
-    data = build_term_data(published_split_docs(_rows(spark, folder)))
-    training = data.docs.where(F.col("is_train"))
-    labels = training.select("song_id", "label")
-    presence = data.presence.join(training.select("song_id"), "song_id", "left_semi")
-    model = fit_bernoulli_nb(presence, labels)
-    return _test_predictions(data, model, data.presence, "value")
+def genre_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The words and word pairs that most set each coarse genre apart from the others."""
+    from cadence.operators.naive_bayes import distinctive_terms
+    from cadence.plans.classify import fit_multinomial
+    return distinctive_terms(fit_multinomial(_term_data(spark, folder)))
 
 
-def _test_predictions(data, model, features_: DataFrame, value: str) -> DataFrame:
-    from cadence.operators.scoring import predict
-    test = data.docs.where(~F.col("is_train")).select("song_id", "label")
-    x = features_.join(test.select("song_id"), "song_id", "left_semi").withColumnRenamed(value, "x")
-    return predict(model, x, test).select("song_id", "label", "prediction")
+def bernoulli_nb(spark: SparkSession, folder: str) -> DataFrame:
+    """Bernoulli Naive Bayes predictions for the table's test rows."""
+    from cadence.plans.classify import fit_bernoulli, predict_test
+    data = _term_data(spark, folder)
+    return predict_test(data, fit_bernoulli(data), binary=True)
 
 
 def huber_linear(spark: SparkSession, folder: str) -> DataFrame:
     """Modified-Huber linear classifier predictions for the table's test rows."""
-    from cadence.plans.classify import build_term_data, published_split_docs
-    from cadence.operators.linear import fit_huber_linear
-    data = build_term_data(published_split_docs(_rows(spark, folder)))
-    training = data.docs.where(F.col("is_train"))
-    weights = data.weights.join(training.select("song_id"), "song_id", "left_semi")
-    model = fit_huber_linear(weights, training.select("song_id", "label"))
-    return _test_predictions(data, model, data.weights, "weight")
+    from cadence.plans.classify import fit_linear, predict_test
+    data = _term_data(spark, folder)
+    return predict_test(data, fit_linear(data))
+
+
+def huber_linear_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the modified-Huber classifier per label and term; the empty term holds the intercept."""
+    from cadence.operators.linear import coefficients
+    from cadence.plans.classify import fit_linear
+    return coefficients(fit_linear(_term_data(spark, folder)))
 
 
 def hard_vote(spark: SparkSession, folder: str) -> DataFrame:
@@ -457,15 +461,18 @@ def model_reports(spark: SparkSession, folder: str) -> DataFrame:
 def grid_search_alpha(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated accuracy of the Bernoulli smoothing grid; the best one is refit."""
     from cadence.operators.naive_bayes import fit_bernoulli_nb
-    from cadence.operators.tuning import grid_search_bernoulli
+    from cadence.operators.scoring import class_sizes
+    from cadence.operators.tuning import assign_folds, grid_search_bernoulli
     from cadence.plans.classify import model_rows
-    rows = model_rows(_rows(spark, folder)).where(F.col("isTraining") == 1)
-    docs = rows.select("song_id", F.col("group").alias("label"))
-    counts = features.term_counts(rows).persist()
-    result = grid_search_bernoulli(docs, counts).persist()
-    best = result.where("is_best").select("alpha").first()["alpha"]
-    vocabulary = features.fit_vocabulary(counts, docs.count())
-    model = fit_bernoulli_nb(features.term_presence(counts, vocabulary), docs, best)
+    rows = model_rows(_rows(spark, folder)).where(F.col("isTraining") == 1).select(
+        "song_id", F.col("group").alias("label"), "cleaned_lyrics")
+    docs = stored(assign_folds(rows.select("song_id", "label")), "folds")
+    texts = rows.select("song_id", "cleaned_lyrics").join(docs, "song_id")
+    counts = stored(features.term_counts(texts, carry=("label", "fold")), "terms")
+    result = grid_search_bernoulli(docs, counts)
+    best = result.where("is_best").first()["alpha"]
+    presence = features.term_presence(counts, features.fit_vocabulary(counts, docs.count()))
+    model = fit_bernoulli_nb(presence, class_sizes(docs), best)
     model.weights.write.mode("overwrite").parquet(work_path(spark, "bernoulli_best_model"))
     return result
 
@@ -479,6 +486,16 @@ def classify_genres(spark: SparkSession, folder: str) -> DataFrame:
     return reports
 
 
+def prepare_new_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Current catalog lyrics cleaned like training texts and cut to the training length."""
+    latest = catalog.latest_fetches(_t(spark, folder, "song_catalog").select("song_id", "fetched_at", "is_song", "lyrics"))
+    texts = latest.where(F.col("is_song") & F.col("lyrics").isNotNull()).select("song_id", F.col("lyrics").alias("text"))
+    cleaned = words.with_cleaned_text(lines.line_features(texts), "song_id", _t(spark, folder, "stop_words"), _t(spark, folder, "lemmas"))
+    training = cleaning.clean_classifier_input(_rows(spark, folder))
+    length = training.agg(F.max(F.char_length("cleaned_lyrics")).alias("m")).scalar()
+    return cleaning.truncate_to(cleaning.strip_digits(cleaned), length).select("song_id", "cleaned_lyrics")
+
+
 def predict_genre_new_songs(spark: SparkSession, folder: str) -> DataFrame:
     """Coarse genre predicted for every current catalog song."""
     from cadence.plans.classify import predict_new_songs
@@ -500,7 +517,7 @@ def stream_catalog_to_corpus(spark: SparkSession, folder: str) -> DataFrame:
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_corpus", _slug(folder))
     fetches = streams.table_stream(spark, folder, "song_catalog", _t(spark, folder, "song_catalog").schema)
-    artists = names.prepare_artist_lists(_t(spark, folder, "list_lines")).checkpoint(eager=True)
+    artists = stored(names.prepare_artist_lists(_t(spark, folder, "list_lines")), "artists")
     streams.run_to_completion(streams.catalog_to_corpus(fetches, artists, base, f"{base}/_checkpoint"))
     return streams.current_corpus(spark, base, "genre string, file_title string, song_id long, artist_name string, lyrics string")
 
@@ -521,8 +538,6 @@ def stream_predict_new_songs(spark: SparkSession, folder: str) -> DataFrame:
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_predictions", _slug(folder))
     model = train_full_model(_rows(spark, folder))
-    model.vocabulary = model.vocabulary.checkpoint(eager=True)
-    model.model.weights = model.model.weights.checkpoint(eager=True)
     fetches = streams.table_stream(spark, folder, "song_catalog", _t(spark, folder, "song_catalog").schema)
 
     def score(docs: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def truncate_to_shortest(df: DataFrame, column: str = "cleaned_lyrics") -> DataF
     return rows.withColumn(column, F.col(column).substr(F.lit(1), shortest))
 
 
+def truncate_to(df: DataFrame, length, column: str = "cleaned_lyrics") -> DataFrame:
+    """Cut texts to ``length`` characters (a column); shorter texts stay whole, and with a null length all do."""
+    text = F.col(column)
+    return df.withColumn(column, text.substr(F.lit(1), F.coalesce(length, F.char_length(text))))
+
+
 def clean_classifier_input(songs: DataFrame, classes=EXCLUDED_CLASSES) -> DataFrame:
     """Excluded genres out, non-ASCII and missing texts out, digits deleted, lengths equalized."""
     kept = filter_ascii(exclude_classes(songs, classes).where(F.col("cleaned_lyrics").isNotNull()))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.sources.stored import stored
+
 
 def group_names(genre_map: DataFrame) -> DataFrame:
     """Distinct (group, group_name) pairs of the genre map."""
@@ -17,16 +19,18 @@ def group_names(genre_map: DataFrame) -> DataFrame:
 
 
 def confusion_matrix(predictions: DataFrame, genre_map: DataFrame, by: list | tuple = ()) -> DataFrame:
-    """Counts of true by predicted label over the classes seen, zero cells included."""
+    """Counts of true by predicted label over the classes seen, zero cells included.
+
+    The counts are stored, so that the classifiers behind the predictions run once.
+    """
     by = list(by)
-    classes = predictions.select(*by, F.col("label").alias("c")).unionByName(
-        predictions.select(*by, F.col("prediction").alias("c"))).where(F.col("c").isNotNull())
+    counts = stored(predictions.groupBy(*by, "label", "prediction").agg(F.count(F.lit(1)).alias("n")), "outcomes")
+    classes = counts.select(*by, F.explode(F.array("label", "prediction")).alias("c")).where(F.col("c").isNotNull())
     grid = (
         classes.groupBy(*by).agg(F.array_sort(F.collect_set("c")).alias("cs"))
         .select(*by, F.explode("cs").alias("label"), "cs")
         .select(*by, "label", F.explode("cs").alias("prediction"))
     )
-    counts = predictions.groupBy(*by, "label", "prediction").agg(F.count(F.lit(1)).alias("n"))
     cells = grid.join(counts, [*by, "label", "prediction"], "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     named = cells.join(F.broadcast(group_names(genre_map)), "label", "left")
     return named.select(*by, "label", "label_name", "prediction", "n")
@@ -38,8 +42,12 @@ def _ratio(num, den):
 
 def classification_report(predictions: DataFrame, genre_map: DataFrame, by: list | tuple = ()) -> DataFrame:
     """Per-class precision, recall, F1 and support, then accuracy, macro and weighted averages."""
+    return report_of(confusion_matrix(predictions, genre_map, by), genre_map, by)
+
+
+def report_of(cells: DataFrame, genre_map: DataFrame, by: list | tuple = ()) -> DataFrame:
+    """The report's rows from the cells of a confusion matrix."""
     by = list(by)
-    cells = confusion_matrix(predictions, genre_map, by)
     truth = cells.groupBy(*by, "label").agg(F.sum("n").alias("support"),
                                            F.sum(F.when(F.col("label") == F.col("prediction"), F.col("n")).otherwise(0)).alias("tp"))
     predicted = cells.groupBy(*by, F.col("prediction").alias("label")).agg(F.sum("n").alias("predicted"))
@@ -83,4 +91,5 @@ def model_reports(predictions: dict, genre_map: DataFrame) -> tuple[DataFrame, D
     for name, frame in predictions.items():
         part = frame.select(F.lit(name).alias("model"), "label", "prediction")
         tagged = part if tagged is None else tagged.unionByName(part)
-    return classification_report(tagged, genre_map, ["model"]), confusion_matrix(tagged, genre_map, ["model"])
+    cells = confusion_matrix(tagged, genre_map, ["model"])
+    return report_of(cells, genre_map, ["model"]), cells

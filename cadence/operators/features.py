@@ -18,18 +18,20 @@ MAX_DOC_FRACTION = 0.5
 APPROX_RSD = 0.01
 
 
-def term_counts(df: DataFrame, key: str = "song_id", text: str = "cleaned_lyrics") -> DataFrame:
+def term_counts(df: DataFrame, key: str = "song_id", text: str = "cleaned_lyrics", carry: tuple = ()) -> DataFrame:
     """One row per (key, term) with n, the term's count in that text.
 
+    ``carry`` names columns, such as a label or a split, that the terms of a text keep.
+
     Each step is its own column so that array lambdas read materialized
     arrays: tokens, then terms, then the sorted terms and their run starts.
     """
     return (
         df.where(F.col(text).isNotNull())
-        .select(key, term_tokens(F.col(text)).alias("_tokens"))
-        .select(key, F.array_sort(unigrams_and_bigrams(F.col("_tokens"))).alias("_sorted"))
-        .select(key, "_sorted", run_starts(F.col("_sorted")).alias("_starts"))
-        .select(key, F.inline(run_counts(F.col("_sorted"), F.col("_starts"))))
+        .select(key, *carry, term_tokens(F.col(text)).alias("_tokens"))
+        .select(key, *carry, F.array_sort(unigrams_and_bigrams(F.col("_tokens"))).alias("_sorted"))
+        .select(key, *carry, "_sorted", run_starts(F.col("_sorted")).alias("_starts"))
+        .select(key, *carry, F.inline(run_counts(F.col("_sorted"), F.col("_starts"))))
         .withColumnRenamed("value", "term")
     )
 
@@ -50,12 +52,13 @@ def term_frequencies(counts: DataFrame, vocabulary: DataFrame, key: str = "song_
     """Counts of vocabulary terms, L2-normalized per document; no IDF."""
     kept = counts.join(vocabulary.select("term"), "term", "left_semi")
     norm = F.sqrt(F.sum(F.col("n") * F.col("n")).over(Window.partitionBy(key)))
-    return kept.select(key, "term", (F.col("n") / norm).alias("weight"))
+    return kept.select(*[c for c in counts.columns if c != "n"], (F.col("n") / norm).alias("weight"))
 
 
-def term_presence(counts: DataFrame, vocabulary: DataFrame, key: str = "song_id") -> DataFrame:
+def term_presence(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """1.0 for every vocabulary term present in a document."""
-    return counts.join(vocabulary.select("term"), "term", "left_semi").select(key, "term", F.lit(1.0).alias("value"))
+    kept = counts.join(vocabulary.select("term"), "term", "left_semi")
+    return kept.select(*[c for c in counts.columns if c != "n"], F.lit(1.0).alias("value"))
 
 
 def approx_vocabulary_size(counts: DataFrame, by: str = "group", rsd: float = APPROX_RSD) -> DataFrame:

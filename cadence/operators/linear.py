@@ -171,3 +171,19 @@ def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA
     sums = [F.sum(F.col("weight") * F.col("a")[k]) for k in range(len(classes))]
     table = weights.join(F.broadcast(shares), "song_id").groupBy("term").agg(F.array(*sums).alias("w"))
     return LinearModel(classes, intercepts, table)
+
+
+def coefficients(model: LinearModel) -> DataFrame:
+    """``label, term, weight`` rows of a fitted model; the empty term holds the intercept.
+
+    With two classes there is one model, that of the larger label.
+    """
+    spark = model.weights.sparkSession
+    shown = list(enumerate(model.classes))[1 if len(model.classes) == 2 else 0:] if len(model.classes) > 1 else []
+    kind = "label int, term string, weight double"
+    intercepts = spark.createDataFrame([(c, "", float(model.intercepts[k])) for k, c in shown], kind)
+    if not shown:
+        return intercepts
+    each = F.array(*[F.struct(F.lit(c).alias("label"), F.col("w")[k].alias("weight")) for k, c in shown])
+    terms = model.weights.select("term", F.explode(each).alias("own")).select("own.label", "term", "own.weight")
+    return terms.unionByName(intercepts)

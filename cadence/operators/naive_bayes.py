@@ -1,7 +1,8 @@
 """Multinomial and Bernoulli Naive Bayes with a uniform class prior, as table jobs.
 
 Fitting is one aggregate of training features by term, pivoted over the
-classes; the result is a LinearModel scored like any other.
+classes; the result is a LinearModel scored like any other.  Features carry
+the label of their document, so no join is needed to learn it.
 """
 
 from __future__ import annotations
@@ -11,52 +12,65 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.scoring import LinearModel, class_labels
+from cadence.operators.scoring import LinearModel
+from cadence.sources.stored import stored
 
 ALPHA = 0.02864
 
 
 def _per_class_sums(rows: DataFrame, classes: list, value) -> DataFrame:
     """term plus one summed column per class (0 where the class never has the term)."""
-    pivoted = rows.groupBy("term").pivot("label", classes).agg(F.sum(value))
-    return pivoted.select("term", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double").alias(f"_c{i}")
-                                    for i, c in enumerate(classes)])
+    sums = [F.sum(F.when(F.col("label") == c, value).otherwise(0.0)).alias(f"_c{i}") for i, c in enumerate(classes)]
+    return stored(rows.groupBy("term").agg(*sums), "class-sums")
 
 
-def fit_multinomial_nb(weights: DataFrame, labels: DataFrame, vocabulary_size: int, alpha: float = ALPHA,
-                       classes: list | None = None) -> LinearModel:
+def fit_multinomial_nb(weights: DataFrame, classes: list, vocabulary_size: int, alpha: float = ALPHA) -> LinearModel:
     """w_ct = ln((N_ct + alpha) / (N_c + alpha * V)) with N the summed training weights.
 
-    ``weights`` holds ``song_id, term, weight`` of training documents restricted
-    to the vocabulary, ``labels`` holds ``song_id, label`` of all of them.
+    ``weights`` holds ``label, term, weight`` of training documents restricted
+    to the vocabulary, ``classes`` the sorted labels of all of them.
     """
-    classes = classes or class_labels(labels)
-    sums = _per_class_sums(weights.join(labels, "song_id"), classes, F.col("weight"))
+    sums = _per_class_sums(weights, classes, F.col("weight"))
     totals = sums.agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(classes))]).first()
-    denominators = [math.log((totals[f"_c{i}"] or 0.0) + alpha * vocabulary_size) for i in range(len(classes))]
+    denominators = [math.log((totals[f"_c{i}"] or 0.0) + alpha * vocabulary_size) if vocabulary_size else 0.0
+                    for i in range(len(classes))]
     w = F.array(*[F.log(F.col(f"_c{i}") + alpha) - F.lit(d) for i, d in enumerate(denominators)])
     return LinearModel(classes, [0.0] * len(classes), sums.select("term", w.alias("w")))
 
 
-def fit_bernoulli_nb(presence: DataFrame, labels: DataFrame, alpha: float = ALPHA,
-                     classes: list | None = None) -> LinearModel:
+def fit_bernoulli_nb(presence: DataFrame, sizes: dict, alpha: float = ALPHA) -> LinearModel:
     """w_ct = ln(p_ct / (1 - p_ct)) and b_c = sum over the vocabulary of ln(1 - p_ct).
 
     ``p_ct = (D_ct + alpha) / (D_c + 2 alpha)`` with D document counts;
-    ``presence`` holds ``song_id, term`` of training documents restricted to
-    the vocabulary, and every vocabulary term occurs in it.
+    ``presence`` holds ``label, term`` of training documents restricted to the
+    vocabulary, every vocabulary term occurs in it, and ``sizes`` holds the
+    number of training documents of each label.
     """
-    classes = classes or class_labels(labels)
-    class_rows = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()
-    size = {r["label"]: r["n"] for r in class_rows}
-    counts = _per_class_sums(presence.join(labels, "song_id"), classes, F.lit(1.0))
-    p = [(F.col(f"_c{i}") + alpha) / F.lit(size.get(c, 0) + 2 * alpha) for i, c in enumerate(classes)]
-    table = counts.select("term", *[x.alias(f"_p{i}") for i, x in enumerate(p)])
-    table = table.select(
-        "term",
-        F.array(*[F.log(F.col(f"_p{i}")) - F.log1p(-F.col(f"_p{i}")) for i in range(len(classes))]).alias("w"),
-        *[F.log1p(-F.col(f"_p{i}")).alias(f"_q{i}") for i in range(len(classes))],
-    )
-    intercept_row = table.agg(*[F.sum(f"_q{i}").alias(f"_q{i}") for i in range(len(classes))]).first()
-    intercepts = [float(intercept_row[f"_q{i}"] or 0.0) for i in range(len(classes))]
-    return LinearModel(classes, intercepts, table.select("term", "w"))
+    classes = sorted(sizes)
+    counts = _per_class_sums(presence, classes, F.lit(1.0))
+    p = [(F.col(f"_c{i}") + alpha) / F.lit(sizes[c] + 2 * alpha) for i, c in enumerate(classes)]
+    absent = counts.agg(*[F.sum(F.log1p(-x)).alias(f"_q{i}") for i, x in enumerate(p)]).first()
+    intercepts = [float(absent[f"_q{i}"] or 0.0) for i in range(len(classes))]
+    return LinearModel(classes, intercepts, counts.select("term", F.array(*[F.log(x) - F.log1p(-x) for x in p]).alias("w")))
+
+
+def distinctive_terms(model: LinearModel, k: int = 20) -> DataFrame:
+    """Per class, the ``k`` terms that are likelier in it than in any other class by the largest factor.
+
+    ``model`` is a multinomial one, whose weights are log probabilities.  Scores
+    that differ only by rounding tie, and ties go by term.  One class alone has
+    nothing to be set apart from and gives no rows.
+    """
+    from pyspark.sql import Window
+
+    def lead(i: int):
+        rest = [F.col("w")[j] for j in range(len(model.classes)) if j != i]
+        return F.col("w")[i] - (F.greatest(*rest) if len(rest) > 1 else rest[0])
+
+    if len(model.classes) < 2:
+        return model.weights.where(F.lit(False)).select(
+            F.lit(0).alias("group"), F.lit(0).alias("rank"), "term", F.lit(0.0).alias("score"))
+    leads = F.array(*[F.struct(F.lit(c).alias("group"), lead(i).alias("score")) for i, c in enumerate(model.classes)])
+    scored = model.weights.select("term", F.explode(leads).alias("lead")).select("lead.group", "term", "lead.score")
+    order = Window.partitionBy("group").orderBy(F.round("score", 9).desc(), "term")
+    return scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("group", "rank", "term", "score")

@@ -6,22 +6,22 @@ generators, so reruns, retries and repartitioning give the same rows.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import hash_uniform, hash_unit_key
-from cadence.operators.ranking import exact_row_numbers, hash_order_positions
+from cadence.operators.ranking import first_of_each, hash_order_positions
 
 TRAIN_FRACTION = 0.8
 
 
 def balance_classes(df: DataFrame, by: str = "genre", order: str = "song_id") -> DataFrame:
     """The first m rows of every class in key order, m being the smallest class size."""
-    smallest = df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).agg(F.min("n")).scalar()
-    ranked = exact_row_numbers(df, [order], group=[by], name="_rank")
-    return ranked.where(F.col("_rank") <= smallest).drop("_rank")
+    smallest = df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).agg(F.min("n").alias("n")).first()["n"]
+    return first_of_each(df, by, order, smallest or 0)
 
 
 def shuffle_rows(df: DataFrame, seed: int, key: str = "song_id") -> DataFrame:
@@ -35,8 +35,16 @@ def split_bernoulli(df: DataFrame, seed: int, fraction: float = TRAIN_FRACTION,
 
 
 def split_exact(df: DataFrame, seed: int, fraction: float = TRAIN_FRACTION, key: str = "song_id") -> DataFrame:
-    """Add ``isTraining``: exactly ceil(fraction * n) rows get 1, chosen at random."""
-    exact_fraction = F.lit(Decimal(str(fraction)))
-    n_train = df.agg(F.ceil(F.count(F.lit(1)).cast("decimal(38,0)") * exact_fraction).alias("t")).scalar()
-    positions = hash_order_positions(df, hash_unit_key(seed, F.col(key)), key, name="_position")
-    return positions.withColumn("isTraining", (F.col("_position") < n_train).cast("int")).drop("_position")
+    """Add ``isTraining``: exactly ceil(fraction * n) rows get 1, chosen at random.
+
+    ``key`` is unique.  Only keys are put in random order; the last key of the
+    training share then flags every row where it is.
+    """
+    place = hash_unit_key(seed, F.col(key))
+    ordered = hash_order_positions(df.select(key), place, key)
+    n_train = math.ceil(ordered.count() * Decimal(str(fraction)))
+    last = ordered.where(F.col("position") == n_train - 1).select(place.alias("place"), F.col(key).alias("key")).first()
+    if last is None:
+        return df.withColumn("isTraining", F.lit(0))
+    chosen = (place < last["place"]) | ((place == last["place"]) & (F.col(key) <= last["key"]))
+    return df.withColumn("isTraining", chosen.cast("int"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 # Scores within this relative distance of the best one tie; ties go to the smallest label.
 TIE_TOLERANCE = 1e-9
-MAX_CLASSES = 1000
 
 
 @dataclass
@@ -25,12 +24,10 @@ class LinearModel:
     weights: DataFrame  # term string, w array<double> aligned with classes
 
 
-def class_labels(labels: DataFrame, column: str = "label") -> list:
-    """The sorted distinct labels; a classifier's class count is small and checked."""
-    rows = labels.select(column).where(F.col(column).isNotNull()).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return sorted(r[0] for r in rows)
+def class_sizes(docs: DataFrame, column: str = "label") -> dict:
+    """Documents per label; documents without a label do not count."""
+    counts = docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return {r[column]: r["n"] for r in counts.collect()}
 
 
 def argmax_label(scores: list[Column], classes: list, tolerance: float = TIE_TOLERANCE) -> Column:

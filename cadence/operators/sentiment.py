@@ -11,10 +11,8 @@ valences ``s``, so a line's score lies in [-1, 1].  Two scorers exist:
   damps it, words before "but" count half and words after it count one and
   a half, and exclamation and question marks emphasise the total.
 
-All of it runs on arrays inside the song's row.  The lexicon is a fixed-size
-lookup (a sentiment lexicon is bounded by the language, not by the data) that
-is inlined after its size is checked; a lexicon over the limit is rejected
-rather than broadcast unchecked.
+A lexicon whose size is checked to be small is inlined and applied inside the
+song's row; a larger one is joined to the words of each line.
 """
 
 from __future__ import annotations
@@ -23,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import WHITESPACE, word_tokens
-from cadence.operators.lines import line_features
-from cadence.operators.lookups import mapped, word_map
+from cadence.operators.lines import filter_lyric_lines, line_features, split_lines
+from cadence.operators.lookups import LITERAL_LIMIT, mapped, word_map
 
 NORMALIZATION = 15.0
 POSITIVE_AT = 0.5
@@ -63,13 +61,43 @@ def compound(s: Column) -> Column:
     return F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION)), 4)
 
 
+def _total(values) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+
+
 def plain_line_score(line: Column, valences: dict) -> Column:
     """Summed valences of the line's tokens, normalised into [-1, 1]."""
-    values = F.transform(word_tokens(line), lambda t: mapped(t, valences, F.lit(0.0)))
-    return compound(F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v))
+    return compound(_total(F.transform(word_tokens(line), lambda t: mapped(t, valences, F.lit(0.0)))))
+
 
+def with_valences(lines: DataFrame, words: str, lexicon: DataFrame, keys: list, limit: int = LITERAL_LIMIT,
+                  out: str = "_valences") -> DataFrame:
+    """Add the valence of every word of an array column, 0 for words outside the lexicon.
 
-def contextual_scores(lines: DataFrame, valences: dict, line: str = "line", out: str = "score") -> DataFrame:
+    ``keys`` identify a row.  A lexicon of more than ``limit`` words is joined
+    to the distinct words of each row instead of being inlined.
+    """
+    valences = _valences(lexicon, limit)
+    if valences is not None:
+        return lines.withColumn(out, F.transform(words, lambda w: mapped(w, valences, F.lit(0.0))))
+    entries = lexicon.where(F.col("word").isNotNull()).groupBy("word").agg(F.first("valence").cast("double").alias("valence"))
+    known = lines.select(*keys, F.explode(F.array_distinct(words)).alias("word")).join(entries, "word").groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "valence"))).alias("_known"))
+    return lines.join(known, keys, "left").withColumn(
+        out, F.transform(words, lambda w: F.coalesce(F.element_at("_known", w), F.lit(0.0)))).drop("_known")
+
+
+def line_scores(lines: DataFrame, lexicon: DataFrame, scorer: str, keys: list, limit: int = LITERAL_LIMIT) -> DataFrame:
+    """Add ``score`` to rows of one ``line`` each, by the plain or the contextual scorer."""
+    if scorer == "plain":
+        tokens = lines.withColumn("_tokens", word_tokens(F.col("line")))
+        scored = with_valences(tokens, "_tokens", lexicon, keys, limit)
+        return scored.withColumn("score", compound(_total("_valences"))).drop("_tokens", "_valences")
+    return contextual_scores(lines, lexicon, keys, limit)
+
+
+def contextual_scores(lines: DataFrame, lexicon: DataFrame, keys: list, limit: int = LITERAL_LIMIT,
+                      line: str = "line", out: str = "score") -> DataFrame:
     """Score a DataFrame with one line per row using the context rules.
 
     Each intermediate array is its own column, so the per-word lambda reads
@@ -81,13 +109,13 @@ def contextual_scores(lines: DataFrame, valences: dict, line: str = "line", out:
         "_caps", F.transform("_bare", lambda w: w.rlike(r"^[^\p{Ll}]*\p{Lu}[^\p{Ll}]*$")))
     df = df.withColumn("_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)).withColumn(
         "_but", F.array_position("_low", "but") - 1)  # 0-based, -1 when absent
+    df = with_valences(df, "_low", lexicon, keys, limit)
     low, caps, mixed, but_at = F.col("_low"), F.col("_caps"), F.col("_mixed"), F.col("_but")
 
     def negation(w: Column) -> Column:
         return F.coalesce(w.isin(*NEGATIONS) | w.endswith("n't"), F.lit(False))
 
-    def adjusted(w: Column, i: Column) -> Column:
-        v = mapped(w, valences, F.lit(0.0))
+    def adjusted(v: Column, i: Column) -> Column:
         sign = F.signum(v)
         v = v + F.when(mixed & F.get(caps, i), sign * CAPS_EMPHASIS).otherwise(0.0)
         for distance, scale in enumerate(BOOST_DISTANCE_SCALE, start=1):
@@ -102,22 +130,18 @@ def contextual_scores(lines: DataFrame, valences: dict, line: str = "line", out:
         contrast = F.when(but_at < 0, 1.0).when(i < but_at, BEFORE_BUT).when(i > but_at, AFTER_BUT).otherwise(1.0)
         return F.when(v == 0.0, 0.0).otherwise(v * contrast)
 
-    df = df.withColumn("_sum", F.aggregate(F.transform(low, adjusted), F.lit(0.0), lambda acc, v: acc + v))
+    df = df.withColumn("_sum", _total(F.transform("_valences", adjusted)))
     bangs = F.least(F.regexp_count(F.col(line), F.lit("!")), F.lit(MAX_EXCLAMATIONS)) * EXCLAMATION_EMPHASIS
     questions = F.regexp_count(F.col(line), F.lit(r"\?"))
     asks = F.when(questions > 3, MANY_QUESTIONS_EMPHASIS).when(questions > 1, questions * QUESTION_EMPHASIS).otherwise(0.0)
     total = F.col("_sum") + F.signum(F.col("_sum")) * (bangs + asks)
-    return df.withColumn(out, compound(total)).drop("_bare", "_low", "_caps", "_mixed", "_but", "_sum")
+    return df.withColumn(out, compound(total)).drop("_bare", "_low", "_caps", "_mixed", "_but", "_sum", "_valences")
 
 
-def score_lines(corpus: DataFrame, lexicon: DataFrame, scorer: str = "contextual") -> DataFrame:
-    """One row per scored valid line: path, line_no (among valid lines), line, score."""
-    valences = _valences(lexicon)
-    lines = line_features(corpus).select("path", F.posexplode("valid_lines").alias("line_no", "line"))
-    lines = lines.where(has_min_spaces(F.col("line"))).withColumn("line_no", F.col("line_no").cast("int"))
-    if scorer == "plain":
-        return lines.withColumn("score", plain_line_score(F.col("line"), valences))
-    return contextual_scores(lines, valences)
+def score_lines(corpus: DataFrame, lexicon: DataFrame, scorer: str = "contextual", limit: int = LITERAL_LIMIT) -> DataFrame:
+    """One row per scored valid line: path, line_no (as in the file), line, score."""
+    lines = filter_lyric_lines(split_lines(corpus)).where(has_min_spaces(F.col("line")))
+    return line_scores(lines, lexicon, scorer, ["path", "line_no"], limit).select("path", "line_no", "line", "score")
 
 
 def profile_from_scores(scores: Column) -> list[Column]:
@@ -139,21 +163,21 @@ def profile_from_scores(scores: Column) -> list[Column]:
 
 
 def with_sentiment(features: DataFrame, lexicon: DataFrame, scorer: str = "plain", key: str = "path",
-                   lines: str = "valid_lines") -> DataFrame:
+                   lines: str = "valid_lines", limit: int = LITERAL_LIMIT) -> DataFrame:
     """Add the four sentiment columns from an array column of valid lines.
 
-    The plain scorer works inside each row.  The contextual one scores one
-    line per row and aggregates per song; the partial aggregate runs in the
+    The plain scorer works inside each row if the lexicon is small.  Otherwise
+    there is one line per row and aggregates per song; the partial aggregate runs in the
     task that holds the song, so the shuffle carries one row per song.
     """
-    valences = _valences(lexicon)
-    if scorer == "plain":
+    valences = _valences(lexicon, limit) if scorer == "plain" else None
+    if valences is not None:
         scored = F.filter(lines, lambda line: has_min_spaces(line))
         # The scores are their own column so the four shares read them once.
         with_scores = features.withColumn("_scores", F.transform(scored, lambda line: plain_line_score(line, valences)))
         return with_scores.select("*", *profile_from_scores(F.col("_scores"))).drop("_scores")
-    exploded = features.select(key, F.explode(lines).alias("line")).where(has_min_spaces(F.col("line")))
-    per_song = contextual_scores(exploded, valences).groupBy(key).agg(
+    exploded = features.select(key, F.posexplode(lines).alias("line_no", "line")).where(has_min_spaces(F.col("line")))
+    per_song = line_scores(exploded, lexicon, scorer, [key, "line_no"], limit).groupBy(key).agg(
         F.count(F.lit(1)).alias("_k"),
         F.count_if(F.col("score") >= POSITIVE_AT).alias("_pos"),
         F.count_if(F.col("score") <= NEGATIVE_AT).alias("_neg"),
@@ -174,14 +198,13 @@ def with_sentiment(features: DataFrame, lexicon: DataFrame, scorer: str = "plain
     )
 
 
-def sentiment_profile(corpus: DataFrame, lexicon: DataFrame, scorer: str = "plain") -> DataFrame:
+def sentiment_profile(corpus: DataFrame, lexicon: DataFrame, scorer: str = "plain", limit: int = LITERAL_LIMIT) -> DataFrame:
     """Per song with text: pos, neut and neg shares of scored lines, and total."""
-    return with_sentiment(line_features(corpus), lexicon, scorer).select(
+    return with_sentiment(line_features(corpus), lexicon, scorer, limit=limit).select(
         "path", "pos_sentiment", "neut_sentiment", "neg_sentiment", "total_sentiment")
 
 
-def _valences(lexicon: DataFrame) -> dict:
-    mapping = word_map(lexicon, "word", "valence")
-    if mapping is None:
-        raise ValueError("the lexicon is too large to apply inside rows; split it or raise LITERAL_LIMIT")
-    return {k: float(v) for k, v in mapping.items()}
+def _valences(lexicon: DataFrame, limit: int) -> dict | None:
+    """The lexicon as a literal map, or None if it has more than ``limit`` words."""
+    mapping = word_map(lexicon, "word", "valence", limit)
+    return None if mapping is None else {k: float(v) for k, v in mapping.items()}

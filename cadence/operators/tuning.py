@@ -3,18 +3,19 @@
 Folds are stratified and unshuffled: within each class, rows in key order are
 cut into contiguous blocks whose sizes differ by at most one, larger blocks
 first, and fold k joins block k of every class.  For every fold the
-vocabulary and the model are refit on the other folds; all folds and all
-smoothing values are evaluated together in a few aggregates and joins.
+vocabulary and the model are refit on the other folds.  Terms are joined to
+the models once; the smoothing values are columns, not further rows.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.ranking import exact_row_numbers
-from cadence.operators.scoring import argmax_label, class_labels
+from cadence.operators.scoring import argmax_label
+from cadence.sources.stored import stored
 
 FOLDS = 5
 MAX_DOC_FRACTION = 0.5
@@ -39,53 +40,52 @@ def assign_folds(rows: DataFrame, folds: int = FOLDS, key: str = "song_id") -> D
     return with_size.withColumn("fold", fold.cast("int")).drop("_r", "_g")
 
 
-def grid_search_bernoulli(rows: DataFrame, counts: DataFrame, alphas: list[float] | None = None,
+def _of_fold(values: list) -> Column:
+    """The entry of a short list, one per fold, that belongs to the row's fold."""
+    return F.get(F.array(*[F.lit(v) for v in values]), F.col("fold"))
+
+
+def grid_search_bernoulli(docs: DataFrame, counts: DataFrame, alphas: list[float] | None = None,
                           folds: int = FOLDS, max_df: float = MAX_DOC_FRACTION) -> DataFrame:
     """Mean cross-validated accuracy per alpha and the best one (smallest on ties).
 
-    ``rows`` holds ``song_id, label`` of the training documents and
-    ``counts`` their ``song_id, term`` pairs.
+    ``docs`` holds ``song_id, label, fold`` of the training documents and
+    ``counts`` one row per document and term with the same three columns.
     """
     alphas = alphas or default_grid()
-    classes = class_labels(rows)
-    k = len(classes)
-    folded = assign_folds(rows, folds).persist()
-    fold_ids = F.array(*[F.lit(i) for i in range(folds)])
-    presence = counts.select("song_id", "term").distinct().join(folded, "song_id")
-    # Document counts per (term, fold, class), pivoted over the classes.
-    per_fold = presence.groupBy("term", "fold").pivot("label", classes).agg(F.count(F.lit(1)))
-    per_fold = per_fold.select("term", "fold", *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).alias(f"d{i}")
-                                                 for i, c in enumerate(classes)])
-    totals = per_fold.groupBy("term").agg(*[F.sum(f"d{i}").alias(f"t{i}") for i in range(k)])
-    # Out-of-fold counts for every held-out fold k: totals minus the fold's own counts.
-    held = totals.select("term", *[f"t{i}" for i in range(k)], F.explode(fold_ids).alias("fold"))
-    held = held.join(per_fold, ["term", "fold"], "left").select(
-        "term", "fold", *[(F.col(f"t{i}") - F.coalesce(F.col(f"d{i}"), F.lit(0))).alias(f"o{i}") for i in range(k)])
-    df_out = sum((F.col(f"o{i}") for i in range(k)), F.lit(0))
-    class_sizes = folded.groupBy("fold").pivot("label", classes).agg(F.count(F.lit(1))).na.fill(0)
-    totals_by_class = {r["label"]: r["n"] for r in folded.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    out_sizes = class_sizes.select("fold", *[(F.lit(totals_by_class[c]) - F.col(f"`{c}`")).alias(f"n{i}")
-                                             for i, c in enumerate(classes)])
-    n_out = sum((F.col(f"n{i}") for i in range(k)), F.lit(0))
-    vocab = held.join(F.broadcast(out_sizes), "fold").where((df_out > 0) & (df_out <= F.lit(max_df) * n_out))
-    grid = F.array(*[F.lit(a) for a in alphas])
-    model = vocab.select("*", F.explode(grid).alias("alpha"))
-    p = [(F.col(f"o{i}") + F.col("alpha")) / (F.col(f"n{i}") + 2 * F.col("alpha")) for i in range(k)]
-    model = model.select("term", "fold", "alpha",
-                         *[(F.log(x) - F.log1p(-x)).alias(f"w{i}") for i, x in enumerate(p)],
-                         *[F.log1p(-x).alias(f"q{i}") for i, x in enumerate(p)]).persist()
-    intercepts = model.groupBy("fold", "alpha").agg(*[F.sum(f"q{i}").alias(f"b{i}") for i in range(k)])
-    held_rows = folded.select("song_id", "label", "fold")
-    sums = presence.select("song_id", "term", "fold").join(model, ["term", "fold"]).groupBy("song_id", "alpha").agg(
-        *[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)])
-    candidates = held_rows.select("*", F.explode(grid).alias("alpha")).join(intercepts, ["fold", "alpha"])
-    scored = candidates.join(sums, ["song_id", "alpha"], "left")
-    scores = [F.col(f"b{i}") + F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)]
-    predicted = scored.withColumn("prediction", argmax_label(scores, classes))
-    accuracy = predicted.groupBy("alpha", "fold").agg(
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"))
-    summary = accuracy.groupBy("alpha").agg((F.sum("acc") / folds).alias("mean_accuracy"))
-    summary = summary.persist()
-    top = summary.agg(F.max("mean_accuracy")).scalar()
-    best_alpha = summary.where(F.col("mean_accuracy") >= top - ACCURACY_TIE).agg(F.min("alpha")).scalar()
-    return summary.select("alpha", "mean_accuracy", (F.col("alpha") == best_alpha).alias("is_best"))
+    sizes = {(r["label"], r["fold"]): r["n"] for r in docs.groupBy("label", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    classes = sorted({label for label, _ in sizes})
+    own = [[sizes.get((c, f), 0) for f in range(folds)] for c in classes]
+    others = [[sum(row) - n for n in row] for row in own]
+
+    per_term = counts.groupBy("term").agg(*[
+        F.count_if((F.col("label") == c) & (F.col("fold") == f)).alias(f"d{i}_{f}")
+        for i, c in enumerate(classes) for f in range(folds)])
+    outside = [
+        F.struct(F.lit(f).alias("fold"), *[
+            sum((F.col(f"d{i}_{g}") for g in range(folds) if g != f), F.lit(0)).alias(f"o{i}") for i in range(len(classes))])
+        for f in range(folds)]
+    held = per_term.select("term", F.explode(F.array(*outside)).alias("held")).select("term", "held.*")
+    found = sum((F.col(f"o{i}") for i in range(len(classes))), F.lit(0))
+    limit = _of_fold([max_df * sum(row[f] for row in others) for f in range(folds)])
+    vocabulary = stored(held.where((found > 0) & (found <= limit)), "fold-vocabularies")
+
+    share = {(j, i): (F.col(f"o{i}") + a) / (_of_fold(others[i]) + 2 * a)
+             for j, a in enumerate(alphas) for i in range(len(classes))}
+    absent = {r["fold"]: r for r in vocabulary.groupBy("fold").agg(
+        *[F.sum(F.log1p(-p)).alias(f"b{j}_{i}") for (j, i), p in share.items()]).collect()}
+    model = vocabulary.select("term", "fold", *[(F.log(p) - F.log1p(-p)).alias(f"w{j}_{i}") for (j, i), p in share.items()])
+    sums = counts.select("song_id", "term", "fold").join(model, ["term", "fold"]).groupBy("song_id").agg(
+        *[F.sum(f"w{j}_{i}").alias(f"s{j}_{i}") for j, i in share])
+
+    def right(j: int) -> Column:
+        scores = [_of_fold([absent[f][f"b{j}_{i}"] if f in absent else 0.0 for f in range(folds)])
+                  + F.coalesce(F.col(f"s{j}_{i}"), F.lit(0.0)) for i in range(len(classes))]
+        return (argmax_label(scores, classes) == F.col("label")).cast("double")
+
+    per_fold = docs.join(sums, "song_id", "left").groupBy("fold").agg(
+        *[F.avg(right(j)).alias(f"a{j}") for j in range(len(alphas))]).collect()
+    accuracy = [sum(r[f"a{j}"] for r in per_fold) / folds for j in range(len(alphas))]
+    best = min(a for a, mean in zip(alphas, accuracy) if mean >= max(accuracy) - ACCURACY_TIE)
+    return docs.sparkSession.createDataFrame(
+        [(a, mean, a == best) for a, mean in zip(alphas, accuracy)], "alpha double, mean_accuracy double, is_best boolean")

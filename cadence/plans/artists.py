@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cadence.operators import names
 from cadence.sources.sinks import write_name_lists
+from cadence.sources.stored import stored
 
 
 def parse_and_write_pasted_lists(lines: DataFrame, out: str) -> DataFrame:
     """Names from pasted pages; writes one newline-joined list per genre under ``out``."""
-    parsed = names.parse_pasted_lists(lines).persist()
+    parsed = stored(names.parse_pasted_lists(lines), "parsed-lists")
     write_name_lists(parsed, out, "\n", order=("path", "line_no", "entry_no"))
     return parsed
 
@@ -23,9 +24,9 @@ def prepare_and_write_artist_lists(lines: DataFrame, out: str) -> DataFrame:
     comma-joined list per genre under ``out/lists``; files not ending in
     '.txt' are skipped.
     """
-    normalized = names.normalize_names(names.read_artist_lists(lines)).persist()
+    normalized = stored(names.normalize_names(names.read_artist_lists(lines)), "normalized-names")
     names.duplicate_report(normalized).write.mode("overwrite").parquet(f"{out}/report")
-    artists = names.distinct_artists(normalized).persist()
+    artists = stored(names.distinct_artists(normalized), "artists")
     write_name_lists(artists.withColumnRenamed("artist", "name"), f"{out}/lists", ",")
     return artists
 

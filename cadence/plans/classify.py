@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.features import fit_vocabulary, term_counts, term_frequencies, term_presence
+from cadence.operators.features import fit_vocabulary, term_counts, term_frequencies
 from cadence.operators.linear import fit_huber_linear
 from cadence.operators.naive_bayes import ALPHA as NB_ALPHA
 from cadence.operators.naive_bayes import fit_bernoulli_nb, fit_multinomial_nb
-from cadence.operators.scoring import LinearModel, class_labels, predict
+from cadence.operators.scoring import LinearModel, class_sizes, predict
 from cadence.operators.voting import hard_vote
+from cadence.sources.stored import stored
 
 # Coarse groups used for classification: Blues, Rock, Rap and Country.
 MODEL_GROUPS = (1, 2, 3, 6)
@@ -26,61 +27,66 @@ def model_rows(songs: DataFrame) -> DataFrame:
 
 @dataclass
 class TermData:
-    """Documents with their split, term counts, the training vocabulary and weights."""
+    """Documents with their split, the training vocabulary and term weights, all stored."""
 
     docs: DataFrame          # song_id, label, is_train
-    counts: DataFrame        # song_id, term, n
+    sizes: dict              # training documents per label
     vocabulary: DataFrame    # term, df
     vocabulary_size: int
-    weights: DataFrame       # song_id, term, weight (unit length per document)
-    presence: DataFrame      # song_id, term, value
+    weights: DataFrame       # song_id, label, is_train, term, weight (unit length per document)
 
-    def release(self) -> None:
-        for frame in (self.counts, self.vocabulary, self.weights):
-            frame.unpersist()
+    @property
+    def presence(self) -> DataFrame:
+        """1.0 for every vocabulary term of a document."""
+        return self.weights.withColumn("weight", F.lit(1.0))
 
 
 def build_term_data(docs: DataFrame, text: str = "cleaned_lyrics") -> TermData:
     """Count terms of every document and fit the vocabulary on the training ones.
 
-    ``docs`` holds ``song_id, label, is_train`` and the text column.
+    ``docs`` holds ``song_id, label, is_train`` and the text column.  Terms keep
+    the label and the split of their document, so later steps filter them
+    without a join.
     """
-    docs = docs.select("song_id", "label", "is_train", text)
-    counts = term_counts(docs, "song_id", text).persist()
-    training = docs.where(F.col("is_train")).select("song_id")
-    n_train = training.count()
-    vocabulary = fit_vocabulary(counts.join(training, "song_id", "left_semi"), n_train).persist()
-    size = vocabulary.count()
-    weights = term_frequencies(counts, vocabulary).persist()
-    presence = term_presence(counts, vocabulary)
-    return TermData(docs.drop(text), counts, vocabulary, size, weights, presence)
-
-
-def fit_models(data: TermData, nb_alpha: float = NB_ALPHA) -> dict[str, LinearModel]:
-    """Fit the linear, multinomial and Bernoulli classifiers on the training documents."""
-    training = data.docs.where(F.col("is_train"))
-    labels = training.select("song_id", "label")
-    classes = class_labels(labels)
-    ids = training.select("song_id")
-    train_weights = data.weights.join(ids, "song_id", "left_semi")
-    train_presence = data.presence.join(ids, "song_id", "left_semi")
-    return {
-        "huber_linear": fit_huber_linear(train_weights, labels, classes=classes),
-        "multinomial_nb": fit_multinomial_nb(train_weights, labels, data.vocabulary_size, nb_alpha, classes),
-        "bernoulli_nb": fit_bernoulli_nb(train_presence, labels, nb_alpha, classes),
-    }
+    counts = stored(term_counts(docs, "song_id", text, ("label", "is_train")), "terms")
+    docs = stored(docs.select("song_id", "label", "is_train"), "labels")
+    training = docs.where("is_train")
+    vocabulary = stored(fit_vocabulary(counts.where("is_train"), training.count()), "vocabulary")
+    weights = stored(term_frequencies(counts, vocabulary), "term-weights")
+    return TermData(docs, class_sizes(training), vocabulary, vocabulary.count(), weights)
+
+
+def fit_linear(data: TermData) -> LinearModel:
+    """The linear classifier of the training documents."""
+    return fit_huber_linear(data.weights.where("is_train"), data.docs.where("is_train"), classes=sorted(data.sizes))
+
+
+def fit_multinomial(data: TermData, alpha: float = NB_ALPHA) -> LinearModel:
+    """The multinomial classifier of the training documents."""
+    return fit_multinomial_nb(data.weights.where("is_train"), sorted(data.sizes), data.vocabulary_size, alpha)
+
 
+def fit_bernoulli(data: TermData, alpha: float = NB_ALPHA) -> LinearModel:
+    """The Bernoulli classifier of the training documents."""
+    return fit_bernoulli_nb(data.presence.where("is_train"), data.sizes, alpha)
 
-def predict_test(data: TermData, models: dict[str, LinearModel]) -> dict[str, DataFrame]:
-    """Predictions of each model on the test documents, plus their hard vote."""
-    test = data.docs.where(~F.col("is_train")).select("song_id", "label")
-    ids = test.select("song_id")
-    tf = data.weights.join(ids, "song_id", "left_semi").withColumnRenamed("weight", "x")
-    binary = data.presence.join(ids, "song_id", "left_semi").withColumnRenamed("value", "x")
-    features = {"huber_linear": tf, "multinomial_nb": tf, "bernoulli_nb": binary}
-    out = {name: predict(model, features[name], test) for name, model in models.items()}
-    out["hard_vote"] = hard_vote([out["huber_linear"], out["multinomial_nb"], out["bernoulli_nb"]])
-    return out
+
+def predict_test(data: TermData, model: LinearModel, binary: bool = False) -> DataFrame:
+    """``song_id, label, prediction`` of the test documents; ``binary`` ignores term weights."""
+    terms = data.presence if binary else data.weights
+    terms = terms.where("not is_train").select("song_id", "term", F.col("weight").alias("x"))
+    return predict(model, terms, data.docs.where("not is_train").select("song_id", "label"))
+
+
+def predict_with_all(data: TermData) -> dict[str, DataFrame]:
+    """Stored predictions of each classifier on the test documents, plus their hard vote."""
+    out = {
+        "huber_linear": predict_test(data, fit_linear(data)),
+        "multinomial_nb": predict_test(data, fit_multinomial(data)),
+        "bernoulli_nb": predict_test(data, fit_bernoulli(data), binary=True),
+    }
+    out = {name: stored(predictions, "predictions") for name, predictions in out.items()}
+    return out | {"hard_vote": hard_vote(list(out.values()))}
 
 
 def published_split_docs(songs: DataFrame) -> DataFrame:
@@ -91,8 +97,7 @@ def published_split_docs(songs: DataFrame) -> DataFrame:
 
 def published_split_predictions(songs: DataFrame) -> dict[str, DataFrame]:
     """Train on the table's training rows and predict its test rows with all models."""
-    data = build_term_data(published_split_docs(songs))
-    return predict_test(data, fit_models(data))
+    return predict_with_all(build_term_data(published_split_docs(songs)))
 
 
 def classify_genres(songs: DataFrame, genre_map: DataFrame, seed: int, cleaned_out: str | None = None):
@@ -105,14 +110,13 @@ def classify_genres(songs: DataFrame, genre_map: DataFrame, seed: int, cleaned_o
     from cadence.operators.sampling import balance_classes, split_bernoulli
     from cadence.sources.sinks import write_csv_table
 
-    cleaned = clean_classifier_input(songs).persist()
+    cleaned = stored(clean_classifier_input(songs), "cleaned-songs")
     if cleaned_out:
         write_csv_table(cleaned, cleaned_out)
     balanced = balance_classes(cleaned.where(F.col("group").isNotNull()))
     split = split_bernoulli(balanced, seed)
     docs = split.select("song_id", F.col("group").alias("label"), "is_train", "cleaned_lyrics")
-    data = build_term_data(docs)
-    predictions = predict_test(data, fit_models(data))
+    predictions = predict_with_all(build_term_data(docs))
     reports, confusion = model_reports({name: predictions[name] for name in MODEL_NAMES}, genre_map)
     return reports, confusion, predictions
 
@@ -144,9 +148,7 @@ def train_full_model(songs: DataFrame) -> TextModel:
     docs = model_rows(songs).select(
         "song_id", F.col("group").alias("label"), F.lit(True).alias("is_train"), "cleaned_lyrics")
     data = build_term_data(docs)
-    labels = data.docs.select("song_id", "label")
-    model = fit_multinomial_nb(data.weights, labels, data.vocabulary_size)
-    return TextModel(model, data.vocabulary)
+    return TextModel(fit_multinomial(data), data.vocabulary)
 
 
 def score_texts(model: TextModel, docs: DataFrame, text: str) -> DataFrame:

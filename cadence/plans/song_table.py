@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from cadence.operators import corpus as corpus_ops
 from cadence.operators import lines, sampling, sentiment, words
+from cadence.operators.ranking import first_of_each
+from cadence.sources.stored import stored
 
 FEATURE_COLUMNS = (
     "path", "genre", "song", "group", "lyric_lines", "cleaned_lyrics", "line_cnt", "verse_chorus_cnt",
@@ -27,12 +29,9 @@ def build_song_table(files: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     """Feature rows keyed by file path, with the columns of FEATURE_COLUMNS."""
     songs = corpus_ops.read_corpus(files)
     structured = lines.line_features(songs)
-    # Cached before the length filter, which would otherwise recompute the cleaned text.
-    cleaned = words.filter_min_length(words.with_cleaned_text(structured, "path", stop_words, lemmas).persist())
-    cap = corpus_ops.smallest_class_size(corpus_ops.class_counts(files))
-    kept = corpus_ops.cap_per_genre(cleaned.select("path", "genre"), cap).select("path")
-    capped = cleaned.join(kept, "path", "left_semi")
-    scored = sentiment.with_sentiment(capped, lexicon, scorer)
-    labelled = corpus_ops.assign_group(scored, genre_map)
-    split = sampling.split_exact(labelled, seed, key="path")
-    return split.select(*FEATURE_COLUMNS)
+    cleaned = stored(words.filter_min_length(words.with_cleaned_text(structured, "path", stop_words, lemmas)), "cleaned-songs")
+    smallest = corpus_ops.smallest_class_size(corpus_ops.class_counts(files)).first()["min_files"]
+    capped = first_of_each(cleaned, "genre", "path", (smallest or 0) + corpus_ops.CAP_SLACK)
+    split = sampling.split_exact(capped, seed, key="path")
+    scored = sentiment.with_sentiment(split, lexicon, scorer)
+    return corpus_ops.assign_group(scored, genre_map).select(*FEATURE_COLUMNS)

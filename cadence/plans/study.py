@@ -9,8 +9,8 @@ from cadence.plans.artists import prepare_and_write_artist_lists
 from cadence.plans.classify import classify_genres
 from cadence.plans.song_table import build_song_table
 from cadence.plans.songs import collect_songs
-from cadence.operators.catalog import latest_fetches
 from cadence.sources.sinks import write_partitioned
+from cadence.sources.stored import stored
 
 
 def full_genre_study(lines: DataFrame, catalog_rows: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
@@ -22,14 +22,14 @@ def full_genre_study(lines: DataFrame, catalog_rows: DataFrame, stop_words: Data
     under ``out``; the per-model classification reports are returned.
     """
     artists = prepare_and_write_artist_lists(lines, f"{out}/artist_lists")
-    corpus, _ = collect_songs(artists, latest_fetches(catalog_rows))
-    corpus = corpus.checkpoint(eager=True)
+    corpus, _ = collect_songs(artists, catalog_rows)
+    corpus = stored(corpus, "corpus")
     write_partitioned(corpus, f"{out}/corpus", "genre")
     files = corpus.select(
         F.concat(F.lit("corpus/"), F.col("genre"), F.lit("/"), F.col("file_title"), F.lit(".txt")).alias("path"),
         F.col("lyrics").alias("text"))
     table = build_song_table(files, stop_words, lemmas, lexicon, genre_map, seed)
-    table = table.withColumn("song_id", F.xxhash64("path")).checkpoint(eager=True)
+    table = stored(table.withColumn("song_id", F.xxhash64("path")), "song-table")
     table.write.mode("overwrite").parquet(f"{out}/song_table")
     reports, confusion, _ = classify_genres(table, genre_map, seed)
     confusion.write.mode("overwrite").parquet(f"{out}/confusion")

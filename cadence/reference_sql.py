@@ -2,7 +2,8 @@
 
 Each statement runs in DuckDB over the input tables registered as views under
 their own names and states what the job of the same name returns.  Tests
-compare every job with its statement.  Seeded jobs use the seed 42.
+compare every job with its statement.  Seeded jobs use the seed 42,
+and the shuffle 43, so that its order is not that of the splits.
 """
 
 from __future__ import annotations
@@ -172,7 +173,7 @@ def _hash_key(seed: int, key: str) -> str:
 
 
 SHUFFLED_BALANCED_ROWS = f"""WITH {_CLEANED}, {_BALANCED}
-SELECT song_id, genre, "group", row_number() OVER (ORDER BY {_hash_key(42, 'song_id')}, song_id) - 1 AS position
+SELECT song_id, genre, "group", row_number() OVER (ORDER BY {_hash_key(43, 'song_id')}, song_id) - 1 AS position
 FROM balanced"""
 
 BERNOULLI_SPLIT = f"""WITH {_CLEANED}, {_BALANCED}

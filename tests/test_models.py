@@ -28,10 +28,9 @@ def test_vocabulary_and_unit_weights(spark):
 
 
 def test_multinomial_uses_a_uniform_prior(spark):
-    rows = [(1, "a", 0.6), (1, "b", 0.8), (2, "a", 0.8), (2, "b", 0.6), (3, "a", 0.6), (3, "b", 0.8), (4, "a", 1.0)]
-    weights = spark.createDataFrame(rows, "song_id long, term string, weight double")
-    labels = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (4, 1)], "song_id long, label int")
-    model = fit_multinomial_nb(weights, labels, 2)
+    rows = [(0, "a", 0.6), (0, "b", 0.8), (0, "a", 0.8), (0, "b", 0.6), (0, "a", 0.6), (0, "b", 0.8), (1, "a", 1.0)]
+    weights = spark.createDataFrame(rows, "label int, term string, weight double")
+    model = fit_multinomial_nb(weights, [0, 1], 2)
     test = spark.createDataFrame([(9, "a", 1.0)], "song_id long, term string, x double")
     docs = spark.createDataFrame([(9,), (10,)], "song_id long")
     got = {r.song_id: r.prediction for r in predict(model, test, docs).collect()}
