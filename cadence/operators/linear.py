@@ -13,21 +13,26 @@ MLlib has no such loss.  The minimizing w is a combination of training rows, so
 the search needs one number per row and class, and the rows' inner products,
 but no array as long as the vocabulary.  Spark adds up the inner products over
 blocks of terms; the driver solves for the rows' numbers, and Spark turns them
-into a weights table.  Rows are bounded by ``FIT_ROWS``, terms are not.
+into a weights table.  Inner products grow with the square of the rows, so beyond
+``FIT_ROWS`` documents this gives only the start: Newton steps over all rows
+follow, with every vector a Spark table, until the minimum is reached.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.scoring import LinearModel
+from cadence.operators.scoring import LinearModel, class_sizes
+from cadence.sources.stored import stored
 
 ALPHA = 1e-4
-# Training documents that a model is fitted on; of more, a random sample is taken.
+# Training documents whose inner products are taken; of more, a random sample gives the start.
 FIT_ROWS = 5000
+# Allowed distance of all coefficients together from the exact minimum.
+TOLERANCE = 1e-4
 TERMS_AT_ONCE = 1024
 TILE_VALUES = 1 << 17
 MAX_STEPS = 100
@@ -135,41 +140,114 @@ def _solve(gram: np.ndarray, y: np.ndarray, s: np.ndarray, alpha: float) -> tupl
     return a, float(b)
 
 
+def _minimize(weights: DataFrame, labels: DataFrame, start: DataFrame, sides: list[tuple], n: int, alpha: float) -> DataFrame:
+    """``term, w`` at the minimum over all rows, from a start near it; the empty term holds the intercepts.
+
+    ``sides`` holds each model's positive class and the weights of positive and
+    other rows.  Each Newton step is solved by conjugate gradients for all models
+    together, and Spark adds up the products with the rows.  The objective bends
+    by ``alpha`` at least, so the gradient bounds the distance from the minimum.
+    """
+    models = range(len(sides))
+    entries = stored(weights.select("song_id", "term", F.col("weight").cast("double").alias("x")).unionByName(
+        labels.select("song_id", F.lit("").alias("term"), F.lit(1.0).alias("x"))), "linear-entries")
+
+    def each(value) -> Column:
+        return F.array(*[value(k) for k in models])
+
+    def dot(a: str, b: str) -> Column:
+        return sum(F.col(a)[k] * F.col(b)[k] for k in models)
+
+    def multiply(vector: DataFrame, on: str, to: str, name: str) -> DataFrame:
+        """The entries times a vector over terms or rows."""
+        vector = vector.select(on, F.col(name).alias("_v"))
+        return entries.join(vector, on).groupBy(to).agg(each(lambda k: F.sum(F.col("x") * F.col("_v")[k])).alias("_sum"))
+
+    def total(table: DataFrame, *values: Column) -> list[float]:
+        return [float(x or 0.0) for x in table.agg(*[F.sum(v) for v in values]).first()]
+
+    def added(k: int) -> Column:
+        return F.coalesce(F.col("_sum")[k], F.lit(0.0))
+
+    def loss(z: Column) -> Column:
+        return F.when(z >= 1, 0.0).when(z >= -1, (1 - z) * (1 - z)).otherwise(-4 * z)
+
+    y = [F.when(F.col("label") == c, 1.0).otherwise(-1.0) for c, _, _ in sides]
+    s = [F.when(F.col("label") == c, own / n).otherwise(others / n) for c, own, others in sides]
+    penalty = F.when(F.col("term") == "", 0.0).otherwise(alpha)
+    terms = start
+    for _ in range(MAX_STEPS):
+        rows = labels.join(multiply(terms, "term", "song_id", "w"), "song_id").withColumn("z", each(lambda k: y[k] * F.col("_sum")[k]))
+        slopes = each(lambda k: s[k] * y[k] * F.when(F.col("z")[k] >= 1, 0.0).when(F.col("z")[k] >= -1, 2 * (F.col("z")[k] - 1)).otherwise(-4.0))
+        bends = each(lambda k: s[k] * F.when((F.col("z")[k] < 1) & (F.col("z")[k] >= -1), 2.0).otherwise(0.0))
+        rows = stored(rows.select("song_id", "label", "z", slopes.alias("slope"), bends.alias("bend")), "linear-rows")
+        state = terms.join(multiply(rows, "song_id", "term", "slope"), "term", "left").select(
+            "term", "w", each(lambda k: F.lit(0.0)).alias("move"), each(lambda k: -added(k) - penalty * F.col("w")[k]).alias("left"))
+        state = stored(state, "linear-terms").withColumn("way", F.col("left"))
+        first = left = total(state, dot("left", "left"))[0]
+        if first**0.5 <= alpha * TOLERANCE:
+            break
+        goal = max(first * min(0.01, first**0.5), (alpha * TOLERANCE) ** 2 / 4)
+        while left > goal:
+            along = rows.join(multiply(state, "term", "song_id", "way"), "song_id")
+            along = stored(along.select("song_id", "_sum", each(lambda k: F.col("bend")[k] * F.col("_sum")[k]).alias("bent")), "linear-rows")
+            size = left / (total(along, dot("_sum", "bent"))[0] + total(state, penalty * dot("way", "way"))[0])
+            state = state.join(multiply(along, "song_id", "term", "bent"), "term", "left").select(
+                "term", "w", "way", each(lambda k: F.col("move")[k] + size * F.col("way")[k]).alias("move"),
+                each(lambda k: F.col("left")[k] - size * (added(k) + penalty * F.col("way")[k])).alias("left"))
+            state = stored(state, "linear-terms")
+            before, left = left, total(state, dot("left", "left"))[0]
+            state = state.withColumn("way", each(lambda k: F.col("left")[k] + left / before * F.col("way")[k]))
+        # The longest of some steps that lowers the objective enough.
+        steps = [0.0, *(0.5**k for k in range(12))]
+        moved = rows.join(multiply(state, "term", "song_id", "move"), "song_id")
+        losses = total(moved, *[sum(s[k] * loss(F.col("z")[k] + step * y[k] * F.col("_sum")[k]) for k in models) for step in steps])
+        ww, wm, mm = total(state, *[penalty * dot(*pair) for pair in (("w", "w"), ("w", "move"), ("move", "move"))])
+        slope = total(moved, dot("slope", "_sum"))[0] + wm
+        values = [x + ww / 2 + step * wm + step**2 * mm / 2 for x, step in zip(losses, steps)]
+        step = next((t for t, value in zip(steps[1:], values[1:]) if value <= values[0] + 1e-4 * t * slope + 1e-14), steps[-1])
+        terms = stored(state.select("term", each(lambda k: F.col("w")[k] + step * F.col("move")[k]).alias("w")), "linear-terms")
+    return terms
+
+
 def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA, classes: list | None = None,
                      fit_rows: int = FIT_ROWS) -> LinearModel:
     """Fit the one-vs-rest modified Huber model on training term weights.
 
     ``weights`` holds ``song_id, term, weight`` of training documents
     restricted to the vocabulary; ``labels`` holds ``song_id, label`` of every
-    training document (documents without terms still count in n).  Beyond
-    ``fit_rows`` documents, that many are chosen by a hash of their key.
+    training document (documents without terms still count in n).  Every
+    document counts; beyond ``fit_rows``, that many are solved first, as a start.
     """
     spark = weights.sparkSession
-    chosen = labels.where(F.col("label").isNotNull()).orderBy(F.xxhash64("song_id"), "song_id").limit(fit_rows).collect()
-    label = np.array([r["label"] for r in chosen])
-    n, found = len(chosen), sorted(set(label.tolist()))
+    labels = labels.select("song_id", "label").where("label is not null")
+    sizes = class_sizes(labels)
+    total, found = sum(sizes.values()), sorted(sizes)
     classes = classes or found
-    size = {c: int((label == c).sum()) for c in found}
-    balanced = {c: n / (len(found) * size[c]) for c in found}
+    balanced = {c: total / (len(found) * sizes[c]) for c in found}
+    binary = len(classes) == 2
+    sides = [(c, balanced.get(c, 1.0), balanced.get(classes[0], 1.0) if binary else 1.0) for c in (classes[1:] if binary else classes)]
+
+    chosen = labels.orderBy(F.xxhash64("song_id"), "song_id").limit(fit_rows).collect()
+    label, n = np.array([r["label"] for r in chosen]), len(chosen)
     kind = labels.schema["song_id"].dataType.simpleString()
     places = spark.createDataFrame([(r["song_id"], k) for k, r in enumerate(chosen)], f"song_id {kind}, row long")
     entries = weights.join(F.broadcast(places), "song_id").select("row", F.xxhash64("term").alias("term"), F.col("weight").alias("x"))
     gram = _inner_products(entries, n)
-
-    binary = len(classes) == 2
-    rows, intercepts = [], []
-    for c in classes[1:] if binary else classes:
-        positive = label == c
-        others = balanced.get(classes[0], 1.0) if binary else 1.0
-        a, b = _solve(gram, np.where(positive, 1.0, -1.0), np.where(positive, balanced.get(c, 1.0), others), alpha)
-        rows.append(a)
-        intercepts.append(b)
-    if binary:
-        rows, intercepts = [np.zeros(n), *rows], [0.0, *intercepts]
+    solved = [_solve(gram, np.where(label == c, 1.0, -1.0), np.where(label == c, own, others), alpha) for c, own, others in sides]
+    intercepts = [b for _, b in solved]
     shares = spark.createDataFrame(
-        [(r["song_id"], [float(a[k]) for a in rows]) for k, r in enumerate(chosen)], f"song_id {kind}, a array<double>")
-    sums = [F.sum(F.col("weight") * F.col("a")[k]) for k in range(len(classes))]
-    table = weights.join(F.broadcast(shares), "song_id").groupBy("term").agg(F.array(*sums).alias("w"))
+        [(r["song_id"], [float(a[k]) for a, _ in solved]) for k, r in enumerate(chosen)], f"song_id {kind}, a array<double>")
+    # Terms of none of these documents have zeros.
+    sums = [F.coalesce(F.sum(F.col("weight") * F.col("a")[k]), F.lit(0.0)) for k in range(len(sides))]
+    table = weights.join(F.broadcast(shares), "song_id", "left").groupBy("term").agg(F.array(*sums).alias("w"))
+    if total > n:
+        start = table.unionByName(spark.createDataFrame([("", intercepts)], "term string, w array<double>"))
+        table = _minimize(weights.join(labels.select("song_id"), "song_id", "left_semi"), labels, stored(start, "linear-terms"), sides, total, alpha)
+        intercepts = table.where("term = ''").first()["w"]
+        table = table.where("term != ''")
+    if binary:
+        intercepts, table = [0.0, *intercepts], table.select("term", F.array(F.lit(0.0), F.col("w")[0]).alias("w"))
     return LinearModel(classes, intercepts, table)
 
 

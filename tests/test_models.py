@@ -113,3 +113,15 @@ def test_huber_with_two_classes_on_a_bounded_sample(spark):
         test = spark.createDataFrame([(1, "up", 1.0), (2, "down", 1.0)], "song_id long, term string, x double")
         got = {r.song_id: r.prediction for r in predict(model, test, test.select("song_id")).collect()}
         assert got == {1: 1, 2: 0}
+
+
+def test_huber_minimizes_over_all_rows_whatever_gives_the_start(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, f"t{j}", float(rng.random() + (j == i % 2))) for i in range(30) for j in range(2)] + [(7, "once", 1.0)]
+    weights = spark.createDataFrame(rows, "song_id long, term string, weight double")
+    labels = spark.createDataFrame([(i, i % 2 if i % 7 else 0) for i in range(30)], "song_id long, label int")
+    whole, started = (fit_huber_linear(weights, labels, alpha=0.05, fit_rows=size) for size in (30, 15))
+    want, got = ({r.term: r.w for r in model.weights.collect()} for model in (whole, started))
+    assert want.keys() == got.keys() == {"t0", "t1", "once"}
+    assert all(np.allclose(got[term], want[term], rtol=0.01, atol=1e-5) for term in want)
+    assert np.allclose(started.intercepts, whole.intercepts, rtol=0.01, atol=1e-5)
