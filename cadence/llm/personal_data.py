@@ -2,8 +2,9 @@
 
 Strict rules find addresses and numbers in their usual form.  Broad generators then
 propose whatever else looks like one, and boosted trees judge each proposal by its
-form and its surroundings.  The trees learn from the proposals that the strict rules
-confirm or refuse, and run as plain column expressions.
+form and its surroundings.  The trees learn from what the strict rules miss, labelled
+by other evidence, and from confirmed numbers rewritten in forms that these rules
+would miss.  They run as plain column expressions.
 """
 
 from __future__ import annotations
@@ -32,6 +33,12 @@ _PATTERNS = {
 _PROPOSAL = r"(?:(?<![^\s@<>\"])|\G)[^\s@<>\"]++@[^\s@<>\"]++|[+(]{0,2}[0-9](?:[ ().,/-]{0,2}[0-9]){6,}+"
 _OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 _HINTS = r"(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|account|address|ip|host)[^\p{L}]*$"
+# Evidence for what the strict rules miss: a word right before it, or its grouping.
+_PHONE_WORD = r"(?i)(?:phone|tel|call|fax|mobile|cell|dial)[^\p{L}]*$"
+_CARD_WORD = r"(?i)(?:card|visa|mastercard|amex)[^\p{L}]*$"
+_PHONE_GROUPS = r"^(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}$"
+_CARD_GROUPS = r"^[0-9]{4}(?:[ .,/-]{1,2}[0-9]{4}){3}$"
+_ANY_ADDRESS = r"^[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+[.,;:!?)]*$"
 _FILLER = "█"
 _RUN = 256  # of values summed in one go
 
@@ -70,6 +77,19 @@ def _confirms(kind: str, value: Column) -> Column:
     return F.exists(F.regexp_extract_all(value, F.lit(_PATTERNS[kind]), F.lit(0)), lambda part: F.coalesce(_valid(kind, part), F.lit(False)))
 
 
+def _evident(value: Column, before: Column) -> Column:
+    """Whether number plans, check digits or the words before it speak for a value that the strict rules miss."""
+    size = F.length(_digits(value))
+    phone = size.between(10, 15) & (value.rlike(_PHONE_GROUPS) | before.rlike(_PHONE_WORD))
+    card = F.when(size.between(14, 19), luhn(_digits(value)) & (value.rlike(_CARD_GROUPS) | before.rlike(_CARD_WORD)))
+    return F.when(F.contains(value, F.lit("@")), value.rlike(_ANY_ADDRESS)).otherwise(phone | F.coalesce(card, F.lit(False)))
+
+
+def _rewritten(value: Column) -> Column:
+    """A confirmed phone number without its plus, and without its country code; null for all else."""
+    return F.when(value.rlike(r"^\+[0-9]"), F.array(F.substring(value, 2, 1000), F.regexp_replace(value, r"^\+[0-9]{1,3}[ .-]+", "")))
+
+
 def _may_hold(text: Column, kind: str) -> Column:
     """A cheap test that most texts fail."""
     return {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}.get(kind, text.rlike("[0-9]"))
@@ -146,6 +166,7 @@ def _form(value: Column, before: Column, after: Column) -> dict[str, Column]:
     return {
         "digits": digits, "others": size - digits, "at": F.contains(value, F.lit("@")).cast("int"), "plus": F.startswith(value, F.lit("+")).cast("int"),
         "dots": size - F.length(F.replace(value, F.lit("."))), "blanks": size - F.length(F.replace(value, F.lit(" "))),
+        "brackets": size - F.length(F.replace(value, F.lit("("))), "last": F.length(F.regexp_extract(value, "[0-9]*$", 0)),
         "joined": (before.rlike(r"[\p{L}\p{N}_=\"]$") | after.rlike(r"^[\p{L}\p{N}_=\"]")).cast("int"), "hinted": before.rlike(_HINTS).cast("int"),
     }
 
@@ -215,7 +236,8 @@ class ProposalJudge:
 def fit_judge(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ProposalJudge:
     """Learn from the proposals in about ``sample_texts`` texts; half of these set the threshold.
 
-    Without confirmed and refused proposals nothing can be learnt, and nothing is accepted.
+    Only proposals that the strict rules miss set it, as only these are judged later.
+    Without examples for and against nothing can be learnt, and nothing is accepted.
     """
     # A plain explode would make Spark filter texts by the whole expression first, and work it out again.
     holding = documents.select("text").where(F.col("text").rlike(r"@|[0-9][^\p{L}]{5,}[0-9]"))
@@ -223,16 +245,21 @@ def fit_judge(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Proposa
     sample = holding.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     found = _matches(sample, "text", "proposals", _PROPOSAL, F.lit(True)).select(F.pmod(F.crc32("text"), F.lit(2)).alias("apart"), F.explode_outer("proposals").alias("p")).where("p is not null")
     confirmed = reduce(lambda a, b: a | b, (_confirms(kind, F.col("p.value")) for kind in KINDS))
-    rows = found.select("apart", confirmed.cast("double").alias("label"), *(c.cast("double").alias(name) for name, c in _form(F.col("p.value"), F.col("p.before"), F.col("p.after")).items()))
-    names = rows.columns[2:]
+    found = found.withColumn("made", confirmed)
+    values = F.when(F.col("made"), _rewritten(F.col("p.value"))).otherwise(F.array("p.value"))
+    found = found.select("apart", "made", "p.before", "p.after", F.explode_outer(values).alias("value")).where("value is not null")
+    label = F.col("made") | _evident(F.col("value"), F.col("before"))
+    form = _form(F.col("value"), F.col("before"), F.col("after"))
+    rows = found.select("apart", "made", label.cast("double").alias("label"), *(c.cast("double").alias(name) for name, c in form.items()))
+    names = rows.columns[3:]
     forms = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight")).collect()
     judge = ProposalJudge()
-    apart, label, weight = (np.array([row[c] for row in forms], float) for c in ("apart", "label", "weight"))
+    apart, made, label, weight = (np.array([row[c] for row in forms], float) for c in ("apart", "made", "label", "weight"))
     forms = np.array([[row[name] for name in names] for row in forms], float).reshape(-1, len(names))
-    learnt = apart == 0
-    if len(np.unique(label[learnt])) == 2 and not learnt.all():
+    learnt, tried = apart == 0, (apart == 1) & (made == 0)
+    if len(np.unique(label[learnt])) == 2 and tried.any():
         judge.fit(forms[learnt], label[learnt], weight[learnt])
-        judge.calibrate(forms[~learnt], label[~learnt], weight[~learnt])
+        judge.calibrate(forms[tried], label[tried], weight[tried])
     return judge
 
 
