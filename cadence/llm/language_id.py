@@ -3,9 +3,9 @@
 Each language has an interpolated Kneser-Ney model of letters within words.  The
 models stand side by side in sorted arrays of packed n-grams, so one search gives
 a letter's probability in every language.  The language with the lowest
-cross-entropy per symbol wins.  A text is rejected if its symbols surprise every
-language, more than the language's own texts ever do; a text that mixes learnt
-languages is not.
+cross-entropy per symbol wins.  A text is rejected if its passages surprise every
+language more than texts that the winning language has not learnt from do; a text
+that mixes learnt languages, passage by passage, is not.
 """
 
 from __future__ import annotations
@@ -18,13 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.stored import stored
 from cadence.llm.text_arrays import chunks
 from cadence.sources.tables import read_table
 
 ORDER = 5
 DISCOUNT = 0.75
 SAMPLE_TEXTS = 1000  # per language, about; whole texts are taken
-REJECT_QUANTILE, REJECT_MARGIN = 0.999, 1.0  # of the strangeness of the sample's texts, and bits added
+REJECT_QUANTILE, REJECT_MARGIN = 0.999, 0.5  # of the strangeness of texts kept out of fitting, and bits added
+PASSAGE = 100  # symbols that one language has to explain
 SHORT_TEXT_BITS = 40.0  # allowed on top, over a whole text
 UNDETERMINED = "und"
 SCORED_BYTES = 1 << 19  # of text at a time; each letter takes some hundred bytes while it is scored
@@ -145,14 +147,16 @@ def _teller(model, carry: list[str]):
             letters, bounds = _symbols(batch.column("text"))
             size = np.diff(bounds)
             bits = models.bits(letters)
-            sums = np.zeros((len(letters) + 1, len(models.languages) + 1))
-            np.cumsum(np.column_stack((bits, bits.min(axis=1))), axis=0, dtype=np.float64, out=sums[1:])
+            sums = np.zeros((len(letters) + 1, len(models.languages)))
+            np.cumsum(bits, axis=0, dtype=np.float64, out=sums[1:])
             entropy = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(size, 1)[:, None]
-            entropy, strangeness = entropy[:, :-1], entropy[:, -1]
+            edges = np.flatnonzero((np.arange(len(letters)) - np.repeat(bounds[:-1], size)) % PASSAGE == 0)
+            passages = np.concatenate(([0.0], np.cumsum(np.diff(sums[np.append(edges, len(letters))], axis=0).min(axis=1))))
+            strangeness = (np.diff(passages[np.searchsorted(edges, bounds)]) - SHORT_TEXT_BITS) / np.maximum(size, 1)
             best = entropy.argmin(axis=1)
             least = entropy.min(axis=1)
             odds = np.exp2(-(entropy - least[:, None]) * np.minimum(size, 20)[:, None]).sum(axis=1)
-            accepted = (size > 0) & (strangeness <= models.limits[best] + SHORT_TEXT_BITS / np.maximum(size, 1))
+            accepted = (size > 0) & (strangeness <= models.limits[best])
             yield pa.RecordBatch.from_pydict({name: batch.column(name) for name in carry} | {
                 "lang_pred": pa.array(names[np.where(size > 0, best, len(names) - 1)], pa.string()),
                 "score": pa.array(np.where(size > 0, 1 / odds, 0.0)), "bits_per_symbol": pa.array(least), "strangeness": pa.array(strangeness), "accepted": pa.array(accepted)})
@@ -173,11 +177,25 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     shares = spark.createDataFrame([(lang, min(1.0, sample_texts / n)) for lang, n in sizes.items()], "lang string, share double")
     sample = labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).drop("share")
-    sample = sample.repartition(spark.sparkContext.defaultParallelism)
+    sample = stored(sample.repartition(spark.sparkContext.defaultParallelism), "language-sample")
     letters = sample.select("text").mapInArrow(_alphabet, "letter long").groupBy("letter").count().where("letter > 0").orderBy(F.desc("count"), "letter").limit(250)
     alphabet = np.array(sorted(r.letter for r in letters.collect()), np.uint32)
     if not len(alphabet):
         raise ValueError("no labelled text has a letter")
+    models = _fit(sample, alphabet)
+    models.limits[:] = models.floor + REJECT_MARGIN
+    apart = F.pmod(F.crc32("text"), F.lit(5)) == 0
+    if sample.where(apart).isEmpty() or sample.where(~apart).isEmpty():
+        return models
+    partial = spark.sparkContext.broadcast(_fit(sample.where(~apart), alphabet))
+    told = sample.where(apart).mapInArrow(_teller(partial, ["lang"]), f"lang string, {_TOLD}").where("lang = lang_pred")
+    usual = dict(told.groupBy("lang").agg(F.percentile_approx("strangeness", REJECT_QUANTILE, 10000)).collect())
+    models.limits = np.array([usual.get(lang, models.floor) + REJECT_MARGIN for lang in models.languages])
+    return models
+
+
+def _fit(sample: DataFrame, alphabet: np.ndarray) -> LanguageModels:
+    """Models of all languages in the sample, without limits."""
     counted = sample.mapInArrow(_counter(alphabet), "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
     of = np.array(counted["lang"].to_pylist(), object)
     grams, n = counted["gram"].to_numpy().view(np.uint64), counted["n"].to_numpy()
@@ -186,11 +204,7 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
         own = of == lang
         order = np.argsort(grams[own])
         counts.append((grams[own][order], n[own][order]))
-    models = LanguageModels(languages, alphabet, counts)
-    told = sample.mapInArrow(_teller(spark.sparkContext.broadcast(models), ["lang"]), f"lang string, {_TOLD}").where("lang = lang_pred")
-    usual = dict(told.groupBy("lang").agg(F.percentile_approx("strangeness", REJECT_QUANTILE, 10000)).collect())
-    models.limits = np.array([usual.get(lang, models.floor) + REJECT_MARGIN for lang in languages])
-    return models
+    return LanguageModels(languages, alphabet, counts)
 
 
 def tell_languages(documents: DataFrame, models: LanguageModels, carry: list[str]) -> DataFrame:
