@@ -167,10 +167,10 @@ def _teller(model, carry: list[str]):
 _TOLD = "lang_pred string, score double, bits_per_symbol double, strangeness double, accepted boolean"
 
 
-def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModels:
+def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageModels | None:
     """Learn from ``text`` and ``lang`` of a sample of about ``sample_texts`` rows a language.
 
-    Rows without a text or a language teach nothing.
+    Rows without a text or a language teach nothing.  The result is None if no labelled text has a letter.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").where("text is not null and lang is not null")
@@ -181,7 +181,7 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> Lang
     letters = sample.select("text").mapInArrow(_alphabet, "letter long").groupBy("letter").count().where("letter > 0").orderBy(F.desc("count"), "letter").limit(250)
     alphabet = np.array(sorted(r.letter for r in letters.collect()), np.uint32)
     if not len(alphabet):
-        raise ValueError("no labelled text has a letter")
+        return None
     models = _fit(sample, alphabet)
     models.limits[:] = models.floor + REJECT_MARGIN
     apart = F.pmod(F.crc32("text"), F.lit(5)) == 0
@@ -207,19 +207,27 @@ def _fit(sample: DataFrame, alphabet: np.ndarray) -> LanguageModels:
     return LanguageModels(languages, alphabet, counts)
 
 
-def tell_languages(documents: DataFrame, models: LanguageModels, carry: list[str]) -> DataFrame:
+def tell_languages(documents: DataFrame, models: LanguageModels | None, carry: list[str]) -> DataFrame:
     """The ``carry`` columns with ``lang_pred``, ``score``, ``bits_per_symbol``, ``strangeness`` and ``accepted``.
 
     Null texts and texts without a letter are ``und`` with score 0, and not accepted.
+    So are all texts if no language was learnt.
     """
+    if models is None:
+        return documents.select(*carry, F.lit(UNDETERMINED).alias("lang_pred"), *(F.lit(0.0).alias(c) for c in ("score", "bits_per_symbol", "strangeness")), F.lit(False).alias("accepted"))
     fields = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in carry)
     rows = documents.select(*dict.fromkeys([*carry, "text"]))
     return rows.mapInArrow(_teller(documents.sparkSession.sparkContext.broadcast(models), carry), f"{fields}, {_TOLD}")
 
 
 def keep_known_languages(documents: DataFrame, models: LanguageModels | None = None) -> DataFrame:
-    """Documents whose text reads like one of the learnt languages; columns stay as they are."""
+    """Documents whose text reads like one of the learnt languages; columns stay as they are.
+
+    All are kept if none has a labelled text to learn from.
+    """
     models = models or fit_languages(documents)
+    if models is None:
+        return documents
     row = documents.select(F.struct(*documents.columns).alias("row"), "text")
     return tell_languages(row, models, ["row"]).where("accepted").select("row.*")
 

@@ -118,18 +118,23 @@ class ToxicityModel:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Learn from about ``sample_rows`` labelled documents; null texts and labels teach nothing."""
+    """Learn from about ``sample_rows`` labelled documents; null texts and labels teach nothing.
+
+    Without a labelled text, the model finds no text toxic.
+    """
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
     share = min(1.0, sample_rows / max(labels.count(), 1))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
     sample = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("long").alias("toxic"))
     counts = sample.mapInArrow(_word_labels, "word long, texts long, toxic long").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     total = sample.agg(F.count("*").alias("n"), F.avg("toxic").alias("rate")).first()
+    names = {hash_word(name) for group in GROUP_NAMES for name in group}
     if not total.n:
-        raise ValueError("no labelled document has a text")
+        model = ToxicityModel(np.array(sorted(names), np.uint64))
+        model.bias = -30.0
+        return model
     surprise = F.abs(F.col("toxic") - F.col("texts") * total.rate) / F.sqrt(F.col("texts") * total.rate * (1 - total.rate) + 1)
     telling = counts.where(F.col("texts") >= LEAST_TEXTS).orderBy(F.desc(surprise), "word").limit(FEATURES).collect()
-    names = {hash_word(name) for group in GROUP_NAMES for name in group}
     model = ToxicityModel(np.array(sorted({r.word % 2**64 for r in telling} | names), np.uint64))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
