@@ -120,6 +120,18 @@ def unmatched_artists(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.unmatched_artists(artists, _latest(spark, folder))
 
 
+def suggest_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """For listed artists without songs, the catalog artists with the most similar names."""
+    from cadence.operators.suggestions import suggest_artists as suggest
+    return suggest(unmatched_artists(spark, folder), _latest(spark, folder))
+
+
+def genre_charts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 30 most popular songs of each genre in each week, as known at its end."""
+    from cadence.operators.charts import genre_charts as charts
+    return charts(names.prepare_artist_lists(_t(spark, folder, "list_lines")), _t(spark, folder, "song_catalog"))
+
+
 def dedupe_titles(spark: SparkSession, folder: str) -> DataFrame:
     """One song per genre and storage title: the largest song_id."""
     artists = names.prepare_artist_lists(_t(spark, folder, "list_lines"))
@@ -224,14 +236,20 @@ def sentiment_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment score of every scored valid lyric line, with context rules."""
-    return sentiment.score_lines(read_corpus(spark, folder), _t(spark, folder, "lexicon"))
+    return sentiment.score_lines(read_corpus(spark, folder), _t(spark, folder, "lexicon"), _t(spark, folder, "context_words"))
 
 
 def build_song_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The per-song feature table built from the lyric files."""
-    from cadence.plans.song_table import build_song_table as build
-    return build(_t(spark, folder, "song_files"), _t(spark, folder, "stop_words"), _t(spark, folder, "lemmas"),
-                 _t(spark, folder, "lexicon"), _t(spark, folder, "genre_map"), seed=SEED)
+    """The per-song feature table built from the lyric files; also written as CSV."""
+    from cadence.plans.song_table import build_and_write_song_table
+    tables = ("song_files", "stop_words", "lemmas", "lexicon", "context_words", "genre_map")
+    return build_and_write_song_table(work_path(spark, "built_song_table"), *(_t(spark, folder, name) for name in tables), seed=SEED)
+
+
+def find_choruses(spark: SparkSession, folder: str) -> DataFrame:
+    """Each song's chorus: the longest block of lines that it repeats."""
+    from cadence.operators.choruses import find_choruses as choruses
+    return choruses(read_corpus(spark, folder))
 
 
 # ------------------------------------------------------------ feature table
@@ -470,9 +488,11 @@ def grid_search_alpha(spark: SparkSession, folder: str) -> DataFrame:
     texts = rows.select("song_id", "cleaned_lyrics").join(docs, "song_id")
     counts = stored(features.term_counts(texts, carry=("label", "fold")), "terms")
     result = grid_search_bernoulli(docs, counts)
-    best = result.where("is_best").first()["alpha"]
+    best = result.where("is_best").first()
+    if best is None:
+        return result
     presence = features.term_presence(counts, features.fit_vocabulary(counts, docs.count()))
-    model = fit_bernoulli_nb(presence, class_sizes(docs), best)
+    model = fit_bernoulli_nb(presence, class_sizes(docs), best["alpha"])
     model.weights.write.mode("overwrite").parquet(work_path(spark, "bernoulli_best_model"))
     return result
 
@@ -506,7 +526,7 @@ def full_genre_study(spark: SparkSession, folder: str) -> DataFrame:
     """Lists, song collection, feature table and classification, end to end."""
     from cadence.plans.study import full_genre_study as study
     return study(_t(spark, folder, "list_lines"), _t(spark, folder, "song_catalog"), _t(spark, folder, "stop_words"),
-                 _t(spark, folder, "lemmas"), _t(spark, folder, "lexicon"), _t(spark, folder, "genre_map"),
+                 _t(spark, folder, "lemmas"), _t(spark, folder, "lexicon"), _t(spark, folder, "context_words"), _t(spark, folder, "genre_map"),
                  SEED, work_path(spark, "study"))
 
 
@@ -522,6 +542,16 @@ def stream_catalog_to_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return streams.current_corpus(spark, base, "genre string, file_title string, song_id long, artist_name string, lyrics string")
 
 
+def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches and new songs per artist and day, counted while catalog fetches arrive."""
+    from cadence.streaming import fetch_counts
+    from cadence.streaming import jobs as streams
+    base = work_path(spark, "stream_fetch_counts", _slug(folder))
+    fetches = streams.table_stream(spark, folder, "song_catalog", _t(spark, folder, "song_catalog").schema)
+    streams.run_to_completion(fetch_counts.count_fetches(fetches, f"{base}/counts", f"{base}/_checkpoint"))
+    return fetch_counts.current_counts(spark, f"{base}/counts")
+
+
 def stream_song_features(spark: SparkSession, folder: str) -> DataFrame:
     """Line-structure features appended as lyric files arrive."""
     from cadence.streaming import jobs as streams
@@ -534,7 +564,6 @@ def stream_song_features(spark: SparkSession, folder: str) -> DataFrame:
 def stream_predict_new_songs(spark: SparkSession, folder: str) -> DataFrame:
     """One current genre prediction per catalog song, kept up to date from a stream."""
     from cadence.plans.classify import score_texts, train_full_model
-    from cadence.plans.snapshot import read_snapshot
     from cadence.streaming import jobs as streams
     base = work_path(spark, "stream_predictions", _slug(folder))
     model = train_full_model(_rows(spark, folder))
@@ -544,7 +573,7 @@ def stream_predict_new_songs(spark: SparkSession, folder: str) -> DataFrame:
         return score_texts(model, docs, "lyrics")
 
     streams.run_to_completion(streams.predictions(fetches, score, f"{base}/state", f"{base}/_checkpoint"))
-    return read_snapshot(spark, f"{base}/state").where(F.col("predicted_group").isNotNull()).select("song_id", "predicted_group")
+    return streams.current_predictions(spark, f"{base}/state")
 
 
 def _slug(path: str) -> str:

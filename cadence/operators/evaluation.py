@@ -82,7 +82,8 @@ def report_of(cells: DataFrame, genre_map: DataFrame, by: list | tuple = ()) ->
                              _ratio(F.col("wr"), n).alias("recall"), _ratio(F.col("wf"), n).alias("f1"),
                              n.cast("long").alias("support"))
     rows = per_class.select(*by, "row_name", "precision", "recall", "f1", "support")
-    return rows.unionByName(accuracy).unionByName(macro).unionByName(weighted)
+    # Without any prediction there is nothing to report.
+    return rows.unionByName(accuracy).unionByName(macro).unionByName(weighted).where(F.col("support").isNotNull())
 
 
 def model_reports(predictions: dict, genre_map: DataFrame) -> tuple[DataFrame, DataFrame]:

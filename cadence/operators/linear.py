@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.scoring import LinearModel, class_sizes
+from cadence.operators.scoring import LinearModel, class_sizes, no_model
 from cadence.sources.stored import stored
 
 ALPHA = 1e-4
@@ -224,6 +224,8 @@ def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA
     sizes = class_sizes(labels)
     total, found = sum(sizes.values()), sorted(sizes)
     classes = classes or found
+    if not found:
+        return no_model(weights)
     balanced = {c: total / (len(found) * sizes[c]) for c in found}
     binary = len(classes) == 2
     sides = [(c, balanced.get(c, 1.0), balanced.get(classes[0], 1.0) if binary else 1.0) for c in (classes[1:] if binary else classes)]

@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.operators.scoring import LinearModel
+from cadence.operators.scoring import LinearModel, no_model
 from cadence.sources.stored import stored
 
 ALPHA = 0.02864
@@ -30,6 +30,8 @@ def fit_multinomial_nb(weights: DataFrame, classes: list, vocabulary_size: int,
     ``weights`` holds ``label, term, weight`` of training documents restricted
     to the vocabulary, ``classes`` the sorted labels of all of them.
     """
+    if not classes:
+        return no_model(weights)
     sums = _per_class_sums(weights, classes, F.col("weight"))
     totals = sums.agg(*[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(len(classes))]).first()
     denominators = [math.log((totals[f"_c{i}"] or 0.0) + alpha * vocabulary_size) if vocabulary_size else 0.0
@@ -47,6 +49,8 @@ def fit_bernoulli_nb(presence: DataFrame, sizes: dict, alpha: float = ALPHA) ->
     number of training documents of each label.
     """
     classes = sorted(sizes)
+    if not classes:
+        return no_model(presence)
     counts = _per_class_sums(presence, classes, F.lit(1.0))
     p = [(F.col(f"_c{i}") + alpha) / F.lit(sizes[c] + 2 * alpha) for i, c in enumerate(classes)]
     absent = counts.agg(*[F.sum(F.log1p(-x)).alias(f"_q{i}") for i, x in enumerate(p)]).first()

@@ -24,6 +24,11 @@ class LinearModel:
     weights: DataFrame  # term string, w array<double> aligned with classes
 
 
+def no_model(terms: DataFrame) -> LinearModel:
+    """What can be learnt from documents without any label."""
+    return LinearModel([], [], terms.where(F.lit(False)).select("term", F.array().cast("array<double>").alias("w")))
+
+
 def class_sizes(docs: DataFrame, column: str = "label") -> dict:
     """Documents per label; documents without a label do not count."""
     counts = docs.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
@@ -46,9 +51,12 @@ def predict(model: LinearModel, features: DataFrame, docs: DataFrame, key: str =
             value: str = "x", out: str = "prediction") -> DataFrame:
     """Add ``out`` to every row of ``docs``; documents without known terms still get one.
 
-    ``features`` holds ``key, term, value`` rows of the documents.
+    ``features`` holds ``key, term, value`` rows of the documents.  A model without
+    classes predicts nothing, so no rows are left.
     """
     k = len(model.classes)
+    if not k:
+        return docs.where(F.lit(False)).withColumn(out, F.lit(None).cast("int"))
     sums = features.join(model.weights, "term").groupBy(key).agg(
         *[F.sum(F.col(value) * F.col("w")[i]).alias(f"_s{i}") for i in range(k)])
     scored = docs.join(sums, key, "left")

@@ -3,14 +3,17 @@
 Scores use a compound normalisation ``s / sqrt(s^2 + 15)`` of the summed word
 valences ``s``, so a line's score lies in [-1, 1].  Two scorers exist:
 
-* ``plain``: ``s`` is the sum of lexicon valences of the line's words;
-* ``contextual``: valences are adjusted for context first, in the manner of
+* without context words, ``s`` is the sum of lexicon valences of the line's words;
+* with them, valences are adjusted for context first, in the manner of
   rule-based lexicon analysers: an ALL-CAPS word in a mixed-case line is
   emphasised, an intensifier or a softener in the three preceding words
   raises or lowers it, a negation in the three preceding words flips and
   damps it, words before "but" count half and words after it count one and
   a half, and exclamation and question marks emphasise the total.
 
+The context words are a table of ``word`` and ``effect`` (intensifier, softener or
+negation).  Words that end in "n't" are negations too.
+
 A lexicon whose size is checked to be small is inlined and applied inside the
 song's row; a larger one is joined to the words of each line.
 """
@@ -41,15 +44,8 @@ MAX_EXCLAMATIONS = 4
 QUESTION_EMPHASIS = 0.18
 MANY_QUESTIONS_EMPHASIS = 0.96
 
-# Our own short word lists for the context rules.
-INTENSIFIERS = (
-    "absolutely", "completely", "deeply", "especially", "extremely", "greatly", "highly",
-    "incredibly", "more", "most", "really", "so", "too", "totally", "truly", "very",
-)
-SOFTENERS = ("almost", "barely", "hardly", "kinda", "less", "little", "partly", "slightly", "somewhat")
-NEGATIONS = (
-    "aint", "cannot", "never", "no", "nobody", "none", "nor", "not", "nothing", "nowhere", "without",
-)
+# How the effects of context words are coded next to the words of a line; other words have 0.
+EFFECTS = {"intensifier": 1.0, "softener": 2.0, "negation": 3.0}
 
 
 def has_min_spaces(line: Column, n: int = MIN_SPACES) -> Column:
@@ -87,16 +83,16 @@ def with_valences(lines: DataFrame, words: str, lexicon: DataFrame, keys: list,
         out, F.transform(words, lambda w: F.coalesce(F.element_at("_known", w), F.lit(0.0)))).drop("_known")
 
 
-def line_scores(lines: DataFrame, lexicon: DataFrame, scorer: str, keys: list, limit: int = LITERAL_LIMIT) -> DataFrame:
-    """Add ``score`` to rows of one ``line`` each, by the plain or the contextual scorer."""
-    if scorer == "plain":
+def line_scores(lines: DataFrame, lexicon: DataFrame, context: DataFrame | None, keys: list, limit: int = LITERAL_LIMIT) -> DataFrame:
+    """Add ``score`` to rows of one ``line`` each; without ``context`` words no context rule applies."""
+    if context is None:
         tokens = lines.withColumn("_tokens", word_tokens(F.col("line")))
         scored = with_valences(tokens, "_tokens", lexicon, keys, limit)
         return scored.withColumn("score", compound(_total("_valences"))).drop("_tokens", "_valences")
-    return contextual_scores(lines, lexicon, keys, limit)
+    return contextual_scores(lines, lexicon, context, keys, limit)
 
 
-def contextual_scores(lines: DataFrame, lexicon: DataFrame, keys: list, limit: int = LITERAL_LIMIT,
+def contextual_scores(lines: DataFrame, lexicon: DataFrame, context: DataFrame, keys: list, limit: int = LITERAL_LIMIT,
                       line: str = "line", out: str = "score") -> DataFrame:
     """Score a DataFrame with one line per row using the context rules.
 
@@ -110,22 +106,22 @@ def contextual_scores(lines: DataFrame, lexicon: DataFrame, keys: list, limit: i
     df = df.withColumn("_mixed", F.exists("_caps", lambda c: c) & F.exists("_caps", lambda c: ~c)).withColumn(
         "_but", F.array_position("_low", "but") - 1)  # 0-based, -1 when absent
     df = with_valences(df, "_low", lexicon, keys, limit)
-    low, caps, mixed, but_at = F.col("_low"), F.col("_caps"), F.col("_mixed"), F.col("_but")
+    codes = F.coalesce(*[F.when(F.col("effect") == effect, F.lit(code)) for effect, code in EFFECTS.items()], F.lit(0.0))
+    df = with_valences(df, "_low", context.select("word", codes.alias("valence")), keys, limit, out="_effects")
+    low, effects, caps, mixed, but_at = (F.col(c) for c in ("_low", "_effects", "_caps", "_mixed", "_but"))
 
-    def negation(w: Column) -> Column:
-        return F.coalesce(w.isin(*NEGATIONS) | w.endswith("n't"), F.lit(False))
+    def has(effect: str, i: Column) -> Column:
+        return F.coalesce(F.get(effects, i) == EFFECTS[effect], F.lit(False))
 
     def adjusted(v: Column, i: Column) -> Column:
         sign = F.signum(v)
         v = v + F.when(mixed & F.get(caps, i), sign * CAPS_EMPHASIS).otherwise(0.0)
         for distance, scale in enumerate(BOOST_DISTANCE_SCALE, start=1):
-            before = F.get(low, i - distance)
-            up = F.coalesce(before.isin(*INTENSIFIERS), F.lit(False))
-            down = F.coalesce(before.isin(*SOFTENERS), F.lit(False))
-            v = v + F.when(up, sign * BOOST * scale).when(down, -sign * BOOST * scale).otherwise(0.0)
+            boost = F.when(has("intensifier", i - distance), 1.0).when(has("softener", i - distance), -1.0).otherwise(0.0)
+            v = v + boost * sign * BOOST * scale
         negated = F.lit(False)
         for distance in range(1, 4):
-            negated = negated | negation(F.get(low, i - distance))
+            negated = negated | has("negation", i - distance) | F.coalesce(F.get(low, i - distance).endswith("n't"), F.lit(False))
         v = F.when(negated, v * NEGATION_SCALE).otherwise(v)
         contrast = F.when(but_at < 0, 1.0).when(i < but_at, BEFORE_BUT).when(i > but_at, AFTER_BUT).otherwise(1.0)
         return F.when(v == 0.0, 0.0).otherwise(v * contrast)
@@ -135,13 +131,13 @@ def contextual_scores(lines: DataFrame, lexicon: DataFrame, keys: list, limit: i
     questions = F.regexp_count(F.col(line), F.lit(r"\?"))
     asks = F.when(questions > 3, MANY_QUESTIONS_EMPHASIS).when(questions > 1, questions * QUESTION_EMPHASIS).otherwise(0.0)
     total = F.col("_sum") + F.signum(F.col("_sum")) * (bangs + asks)
-    return df.withColumn(out, compound(total)).drop("_bare", "_low", "_caps", "_mixed", "_but", "_sum", "_valences")
+    return df.withColumn(out, compound(total)).drop("_bare", "_low", "_caps", "_mixed", "_but", "_sum", "_valences", "_effects")
 
 
-def score_lines(corpus: DataFrame, lexicon: DataFrame, scorer: str = "contextual", limit: int = LITERAL_LIMIT) -> DataFrame:
+def score_lines(corpus: DataFrame, lexicon: DataFrame, context: DataFrame | None = None, limit: int = LITERAL_LIMIT) -> DataFrame:
     """One row per scored valid line: path, line_no (as in the file), line, score."""
     lines = filter_lyric_lines(split_lines(corpus)).where(has_min_spaces(F.col("line")))
-    return line_scores(lines, lexicon, scorer, ["path", "line_no"], limit).select("path", "line_no", "line", "score")
+    return line_scores(lines, lexicon, context, ["path", "line_no"], limit).select("path", "line_no", "line", "score")
 
 
 def profile_from_scores(scores: Column) -> list[Column]:
@@ -162,22 +158,22 @@ def profile_from_scores(scores: Column) -> list[Column]:
     ]
 
 
-def with_sentiment(features: DataFrame, lexicon: DataFrame, scorer: str = "plain", key: str = "path",
+def with_sentiment(features: DataFrame, lexicon: DataFrame, context: DataFrame | None = None, key: str = "path",
                    lines: str = "valid_lines", limit: int = LITERAL_LIMIT) -> DataFrame:
     """Add the four sentiment columns from an array column of valid lines.
 
-    The plain scorer works inside each row if the lexicon is small.  Otherwise
+    Without ``context`` words all work stays inside each row if the lexicon is small.  Otherwise
     there is one line per row and aggregates per song; the partial aggregate runs in the
     task that holds the song, so the shuffle carries one row per song.
     """
-    valences = _valences(lexicon, limit) if scorer == "plain" else None
+    valences = _valences(lexicon, limit) if context is None else None
     if valences is not None:
         scored = F.filter(lines, lambda line: has_min_spaces(line))
         # The scores are their own column so the four shares read them once.
         with_scores = features.withColumn("_scores", F.transform(scored, lambda line: plain_line_score(line, valences)))
         return with_scores.select("*", *profile_from_scores(F.col("_scores"))).drop("_scores")
     exploded = features.select(key, F.posexplode(lines).alias("line_no", "line")).where(has_min_spaces(F.col("line")))
-    per_song = line_scores(exploded, lexicon, scorer, [key, "line_no"], limit).groupBy(key).agg(
+    per_song = line_scores(exploded, lexicon, context, [key, "line_no"], limit).groupBy(key).agg(
         F.count(F.lit(1)).alias("_k"),
         F.count_if(F.col("score") >= POSITIVE_AT).alias("_pos"),
         F.count_if(F.col("score") <= NEGATIVE_AT).alias("_neg"),
@@ -198,9 +194,9 @@ def with_sentiment(features: DataFrame, lexicon: DataFrame, scorer: str = "plain
     )
 
 
-def sentiment_profile(corpus: DataFrame, lexicon: DataFrame, scorer: str = "plain", limit: int = LITERAL_LIMIT) -> DataFrame:
+def sentiment_profile(corpus: DataFrame, lexicon: DataFrame, context: DataFrame | None = None, limit: int = LITERAL_LIMIT) -> DataFrame:
     """Per song with text: pos, neut and neg shares of scored lines, and total."""
-    return with_sentiment(line_features(corpus), lexicon, scorer, limit=limit).select(
+    return with_sentiment(line_features(corpus), lexicon, context, limit=limit).select(
         "path", "pos_sentiment", "neut_sentiment", "neg_sentiment", "total_sentiment")
 
 

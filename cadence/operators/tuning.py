@@ -51,10 +51,14 @@ def grid_search_bernoulli(docs: DataFrame, counts: DataFrame, alphas: list[float
 
     ``docs`` holds ``song_id, label, fold`` of the training documents and
     ``counts`` one row per document and term with the same three columns.
+    Without documents there is no accuracy and no row.
     """
     alphas = alphas or default_grid()
     sizes = {(r["label"], r["fold"]): r["n"] for r in docs.groupBy("label", "fold").agg(F.count(F.lit(1)).alias("n")).collect()}
     classes = sorted({label for label, _ in sizes})
+    result = "alpha double, mean_accuracy double, is_best boolean"
+    if not classes:
+        return docs.sparkSession.createDataFrame([], result)
     own = [[sizes.get((c, f), 0) for f in range(folds)] for c in classes]
     others = [[sum(row) - n for n in row] for row in own]
 
@@ -88,4 +92,4 @@ def grid_search_bernoulli(docs: DataFrame, counts: DataFrame, alphas: list[float
     accuracy = [sum(r[f"a{j}"] for r in per_fold) / folds for j in range(len(alphas))]
     best = min(a for a, mean in zip(alphas, accuracy) if mean >= max(accuracy) - ACCURACY_TIE)
     return docs.sparkSession.createDataFrame(
-        [(a, mean, a == best) for a, mean in zip(alphas, accuracy)], "alpha double, mean_accuracy double, is_best boolean")
+        [(a, mean, a == best) for a, mean in zip(alphas, accuracy)], result)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cadence.operators import corpus as corpus_ops
 from cadence.operators import lines, sampling, sentiment, words
 from cadence.operators.ranking import first_of_each
+from cadence.sources.sinks import write_csv_table
 from cadence.sources.stored import stored
 
 FEATURE_COLUMNS = (
@@ -25,7 +26,7 @@ FEATURE_COLUMNS = (
 
 
 def build_song_table(files: DataFrame, stop_words: DataFrame, lemmas: DataFrame, lexicon: DataFrame,
-                     genre_map: DataFrame, seed: int, scorer: str = "contextual") -> DataFrame:
+                     context_words: DataFrame, genre_map: DataFrame, seed: int) -> DataFrame:
     """Feature rows keyed by file path, with the columns of FEATURE_COLUMNS."""
     songs = corpus_ops.read_corpus(files)
     structured = lines.line_features(songs)
@@ -33,5 +34,12 @@ def build_song_table(files: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
     smallest = corpus_ops.smallest_class_size(corpus_ops.class_counts(files)).first()["min_files"]
     capped = first_of_each(cleaned, "genre", "path", (smallest or 0) + corpus_ops.CAP_SLACK)
     split = sampling.split_exact(capped, seed, key="path")
-    scored = sentiment.with_sentiment(split, lexicon, scorer)
+    scored = sentiment.with_sentiment(split, lexicon, context_words)
     return corpus_ops.assign_group(scored, genre_map).select(*FEATURE_COLUMNS)
+
+
+def build_and_write_song_table(out: str, *tables: DataFrame, seed: int) -> DataFrame:
+    """The feature rows, also written to ``out`` as a headered UTF-8 CSV in place of an older one."""
+    table = stored(build_song_table(*tables, seed=seed), "song-table")
+    write_csv_table(table, out)
+    return table

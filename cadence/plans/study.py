@@ -14,7 +14,7 @@ from cadence.sources.stored import stored
 
 
 def full_genre_study(lines: DataFrame, catalog_rows: DataFrame, stop_words: DataFrame, lemmas: DataFrame,
-                     lexicon: DataFrame, genre_map: DataFrame, seed: int, out: str) -> DataFrame:
+                     lexicon: DataFrame, context_words: DataFrame, genre_map: DataFrame, seed: int, out: str) -> DataFrame:
     """Clean lists, collect songs, build the feature table, classify and report.
 
     The collected corpus becomes the lyric files of the feature table (path
@@ -28,7 +28,7 @@ def full_genre_study(lines: DataFrame, catalog_rows: DataFrame, stop_words: Data
     files = corpus.select(
         F.concat(F.lit("corpus/"), F.col("genre"), F.lit("/"), F.col("file_title"), F.lit(".txt")).alias("path"),
         F.col("lyrics").alias("text"))
-    table = build_song_table(files, stop_words, lemmas, lexicon, genre_map, seed)
+    table = build_song_table(files, stop_words, lemmas, lexicon, context_words, genre_map, seed)
     table = stored(table.withColumn("song_id", F.xxhash64("path")), "song-table")
     table.write.mode("overwrite").parquet(f"{out}/song_table")
     reports, confusion, _ = classify_genres(table, genre_map, seed)

@@ -1,33 +1,76 @@
-"""Readers for folders of text files: lyric files and artist list files."""
+"""Read folders of text files whole: lyric files and artist list files.
+
+Spark's file scans skip empty files and names that begin with '_' or '.', which
+artist and song names do.  The folder is therefore listed first.  Files that a scan
+would skip for their names are mounted under plain ones (a ViewFs mount table, which
+works for any store that Spark reads) and scanned like the rest, by the executors.
+"""
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.functions.text import lines_of
+
+MOUNTED_AT_ONCE = 1000  # files in one mount table
+
 
-def read_text_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """One row per file under ``root`` (recursively): path relative to root, text.
+def _is_skipped(path: str) -> bool:
+    """Whether Spark's file scans leave out this path below the scanned folder."""
+    return any(name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_") for name in path.split("/"))
 
-    Files are read whole.  Spark skips empty files and names starting with
-    '_' or '.', like any of its file scans.
+
+def _listed(spark: SparkSession, root: str, suffix: str) -> tuple[str, list[tuple[str, str, int]]]:
+    """The folder's full name, and each file below it: relative path, address and size.
+
+    Names and sizes pass through the driver, as they do when Spark plans a scan.
     """
-    base = root.rstrip("/")
-    df = (
-        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-        .text(base, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("text"))
-    )
-    decoded = F.url_decode(F.regexp_replace(F.col("uri"), r"\+", "%2B"))
-    relative = F.regexp_extract(decoded, r"^(?:file:)?/*" + _escape(base.lstrip("/")) + r"/(.*)$", 1)
-    return df.select(relative.alias("path"), "text")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    base = store.makeQualified(folder).toString().rstrip("/") + "/"
+    found, entries = [], store.listFiles(folder, True)
+    while entries.hasNext():
+        entry = entries.next()
+        path = entry.getPath()
+        name = path.toString()
+        if name.endswith(suffix):
+            found.append((name.removeprefix(base), path.toUri().toString(), entry.getLen()))
+    return base, found
 
 
-def read_list_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line of every file under ``root``: path, line_no, line."""
-    files = read_text_files(spark, root)
-    return files.select("path", F.posexplode(F.split("text", r"\r\n|\n|\r", -1)).alias("line_no", "line"))
+def _mounted(spark: SparkSession, files: list[tuple[str, str, int]]) -> DataFrame:
+    """Contents of single files, read under plain names."""
+    table = f"files{uuid.uuid4().hex}"
+    links = {f"fs.viewfs.mounttable.{table}.link./{k}": address for k, (_, address, _) in enumerate(files)}
+    contents = spark.read.format("binaryFile").options(**links).load([f"viewfs://{table}/{k}" for k in range(len(files))])
+    names = spark.createDataFrame([(f"viewfs://{table}/{k}", path) for k, (path, _, _) in enumerate(files)], "mounted string, name string")
+    return contents.join(F.broadcast(names), F.col("path") == F.col("mounted")).select(F.col("name").alias("path"), F.col("content").cast("string").alias("text"))
 
 
-def _escape(text: str) -> str:
-    return "".join("\\" + c if not c.isalnum() and c != "/" else c for c in text)
+def read_text_files(spark: SparkSession, root: str, suffix: str = ".txt") -> DataFrame:
+    """One row per file below ``root``, at any depth, whose name ends in ``suffix``.
+
+    ``path`` is relative to ``root`` and not escaped; ``text`` is the whole content as
+    UTF-8, with its line breaks as they are.  Empty files have the text ''.
+    """
+    base, files = _listed(spark, root, suffix)
+    plain = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=f"*{suffix}").load(root)
+    parts = [plain.select(F.substring("path", len(base) + 1, 1 << 30).alias("path"), F.col("content").cast("string").alias("text"))]
+    skipped = [f for f in files if f[2] and _is_skipped(f[0])]
+    parts += [_mounted(spark, skipped[k : k + MOUNTED_AT_ONCE]) for k in range(0, len(skipped), MOUNTED_AT_ONCE)]
+    parts.append(spark.createDataFrame([(path, "") for path, _, size in files if not size], "path string, text string"))
+    return reduce(DataFrame.union, parts)
+
+
+def read_text_folders(spark: SparkSession, root: str, suffix: str = ".txt") -> DataFrame:
+    """The files below ``root`` with ``path``, ``text`` and ``lines``; a final line break adds no line."""
+    return read_text_files(spark, root, suffix).withColumn("lines", lines_of(F.col("text")))
+
+
+def read_list_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Artist list files below ``root``, one row per line: ``path``, ``line_no`` from 0, ``line``."""
+    return read_text_folders(spark, root).select("path", F.posexplode("lines").alias("line_no", "line"))

@@ -57,10 +57,11 @@ def test_large_lookups_give_what_small_ones_do(spark):
         ("a", "I really LOVE these sunny days!\n\n[Chorus]\nnot a good day but fine\nbad bad days\nshort"), ("b", ""), ("c", "no known word here")],
         "path string, text string")
     lexicon = spark.createDataFrame([("love", 3.0), ("good", 2.0), ("bad", -2.5), ("fine", 1.0)], "word string, valence double")
-    for scorer in ("plain", "contextual"):
-        scores = [{(r.path, r.line_no): r.score for r in sentiment.score_lines(corpus, lexicon, scorer, limit).collect()} for limit in (100, 1)]
+    words_around = spark.createDataFrame([("really", "intensifier"), ("not", "negation"), ("so", "softener")], "word string, effect string")
+    for context in (None, words_around):
+        scores = [{(r.path, r.line_no): r.score for r in sentiment.score_lines(corpus, lexicon, context, limit).collect()} for limit in (100, 1)]
         assert scores[0] == scores[1] and scores[0].keys() == {("a", 0), ("a", 3), ("a", 4), ("c", 0)}
-        profiles = [{r.path: [round(v, 9) for v in r[1:]] for r in sentiment.sentiment_profile(corpus, lexicon, scorer, limit).collect()}
+        profiles = [{r.path: [round(v, 9) for v in r[1:]] for r in sentiment.sentiment_profile(corpus, lexicon, context, limit).collect()}
                     for limit in (100, 1)]
         assert profiles[0] == profiles[1] and profiles[0]["b"] == [0.0] * 4
     stop = spark.createDataFrame([("the",), ("a",)], "word string")
