@@ -476,6 +476,40 @@ def model_reports(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def report_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """F1 of all four predictors with 95% confidence intervals."""
+    from cadence.operators.evaluation import model_reports as reports
+    from cadence.operators.intervals import report_intervals as intervals
+    from cadence.plans.classify import MODEL_NAMES
+    predictions = _predictions(spark, folder)
+    return intervals(*reports({name: predictions[name] for name in MODEL_NAMES}, _t(spark, folder, "genre_map")), SEED)
+
+
+def audit_genre_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled songs whose lyrics speak for another coarse genre."""
+    from cadence.plans.label_checks import audit_genre_labels as audit
+    return audit(_rows(spark, folder))
+
+
+def genre_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Calibrated probability of every coarse genre for each test song."""
+    from cadence.plans.label_checks import genre_probabilities as probabilities
+    return probabilities(_rows(spark, folder))
+
+
+def place_unlisted_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """A coarse genre for every catalog artist that no list names, judged by all their songs."""
+    from cadence.plans.label_checks import place_unlisted_artists as place
+    return place(names.prepare_artist_lists(_t(spark, folder, "list_lines")), _latest(spark, folder),
+                 prepare_new_songs(spark, folder), cleaning.clean_classifier_input(_rows(spark, folder)))
+
+
+def genre_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Genres joined step by step by how many words their songs share."""
+    from cadence.operators.genre_tree import genre_tree as tree
+    return tree(_rows(spark, folder))
+
+
 def grid_search_alpha(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated accuracy of the Bernoulli smoothing grid; the best one is refit."""
     from cadence.operators.naive_bayes import fit_bernoulli_nb

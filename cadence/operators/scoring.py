@@ -47,6 +47,14 @@ def argmax_label(scores: list[Column], classes: list, tolerance: float = TIE_TOL
     return out
 
 
+def class_scores(model: LinearModel, features: DataFrame, docs: DataFrame, key: str = "song_id", value: str = "x") -> DataFrame:
+    """Add ``scores`` (in the order of the model's classes) and ``n_terms``, the number of known terms, to ``docs``."""
+    sums = features.join(model.weights, "term").groupBy(key).agg(
+        F.count("*").alias("_n"), *[F.sum(F.col(value) * F.col("w")[i]).alias(f"_s{i}") for i in range(len(model.classes))])
+    scores = [F.lit(float(b)) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i, b in enumerate(model.intercepts)]
+    return docs.join(sums, key, "left").select(*docs.columns, F.array(*scores).cast("array<double>").alias("scores"), F.coalesce("_n", F.lit(0)).alias("n_terms"))
+
+
 def predict(model: LinearModel, features: DataFrame, docs: DataFrame, key: str = "song_id",
             value: str = "x", out: str = "prediction") -> DataFrame:
     """Add ``out`` to every row of ``docs``; documents without known terms still get one.
