@@ -116,11 +116,6 @@ def words(column: pa.Array, in_word: np.ndarray = NOT_SPACE) -> Words:
     return found
 
 
-def hash_word(word: str) -> int:
-    """The hash that ``words`` gives to one word."""
-    return int(words(pa.array([word]), np.ones(256, bool)).hashes[0])
-
-
 def chunks(batches: Iterable[pa.RecordBatch], column: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches holding about ``most`` bytes of text, one row at least."""
     for batch in batches:

@@ -3,7 +3,7 @@
 A logistic model over words and word beginnings, so that compounds and inflected
 forms of an insult count too.  Labelled texts that name a group are paired with
 copies that name another one instead, and the model is penalised for every change
-of its score between the two.  Neutral mentions of a group therefore carry no
+of its score between the two, by the name's word or its beginnings.  Neutral mentions of a group therefore carry no
 weight of their own.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm.text_arrays import LETTER_OR_DIGIT, chunks, hash_word, pair_hashes, words
+from cadence.llm.text_arrays import LETTER_OR_DIGIT, chunks, pair_hashes, words
 from cadence.sources.tables import read_table
 
 SAMPLE_ROWS = 20_000  # labelled rows that the model is fitted on, about
@@ -82,29 +82,27 @@ class ToxicityModel:
         row, feature = self.occurrences(texts)
         return 1 / (1 + np.exp(-self.bias - np.bincount(row, self.weights[feature], len(texts))))
 
-    def swaps(self, row: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(old, new) features of each text that differs from a labelled one in a group's name."""
-        place = {int(h): k for k, h in enumerate(self.features)}
-        old, new = [], []
+    def swaps(self, row: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        """For texts that name a group, how features change with another name in its place, by the root of the number of texts."""
+        hashes, of = (np.concatenate(x) for x in zip(*_features(pa.array([name for names in GROUP_NAMES for name in names]))))
+        place = np.searchsorted(self.features, hashes)
+        marks = np.zeros((of.max() + 1, len(self.features) + 1))
+        marks[of, place] = 1
+        texts = np.bincount(feature, minlength=len(self.features))[place[: len(marks)]]  # whole words come first
+        changes, first = [], 0
         for names in GROUP_NAMES:
-            ids = [place[h] for h in map(hash_word, names) if h in place]
-            for a in ids:
-                times = int((feature == a).sum())
-                for b in ids:
-                    if a != b:
-                        old += [a] * times
-                        new += [b] * times
-        return np.array(old, np.int64), np.array(new, np.int64)
+            own = range(first, first + len(names))
+            changes += [(marks[b] - marks[a]) * texts[a] ** 0.5 for a in own for b in own if a != b and texts[a]]
+            first += len(names)
+        return np.array(changes).reshape(-1, len(self.features) + 1)
 
     def fit(self, row: np.ndarray, feature: np.ndarray, toxic: np.ndarray, steps: int = 25) -> None:
         """Newton steps on log loss, ridge and the swaps' squared score changes."""
         size, n = len(self.features), len(toxic)
         present = np.zeros((n, size + 1))
         present[row, feature] = present[:, -1] = 1
-        old, new = self.swaps(row, feature)
-        penalty = np.diag(np.append(np.full(size, RIDGE), 1e-9))
-        for a, b, sign in ((new, new, 1), (old, old, 1), (new, old, -1), (old, new, -1)):
-            np.add.at(penalty, (a, b), sign * INDIFFERENCE / n)
+        changes = self.swaps(row, feature)
+        penalty = np.diag(np.append(np.full(size, RIDGE), 1e-9)) + changes.T @ changes * (INDIFFERENCE / n)
         at = np.zeros(size + 1)
         for _ in range(steps):
             score = 1 / (1 + np.exp(-np.clip(present @ at, -30, 30)))
@@ -128,7 +126,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     sample = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("long").alias("toxic"))
     counts = sample.mapInArrow(_word_labels, "word long, texts long, toxic long").groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     total = sample.agg(F.count("*").alias("n"), F.avg("toxic").alias("rate")).first()
-    names = {hash_word(name) for group in GROUP_NAMES for name in group}
+    names = {int(h) for hashes, _ in _features(pa.array([name for group in GROUP_NAMES for name in group])) for h in hashes}
     if not total.n:
         model = ToxicityModel(np.array(sorted(names), np.uint64))
         model.bias = -30.0
