@@ -586,6 +586,17 @@ def stream_fetch_counts(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_counts.current_counts(spark, f"{base}/counts")
 
 
+def stream_genre_model(spark: SparkSession, folder: str) -> DataFrame:
+    """A Bernoulli genre model kept current while labelled lyric files arrive."""
+    from cadence.streaming import genre_model
+    from cadence.streaming import jobs as streams
+    base = work_path(spark, "stream_genre_model", _slug(folder))
+    files = streams.table_stream(spark, folder, "song_files", _t(spark, folder, "song_files").schema)
+    lookups = [_t(spark, folder, name) for name in ("stop_words", "lemmas", "genre_map")]
+    streams.run_to_completion(genre_model.learn_genres(files, *lookups, f"{base}/counts", f"{base}/_checkpoint"))
+    return genre_model.current_model(spark, f"{base}/counts")
+
+
 def stream_song_features(spark: SparkSession, folder: str) -> DataFrame:
     """Line-structure features appended as lyric files arrive."""
     from cadence.streaming import jobs as streams

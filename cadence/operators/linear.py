@@ -34,6 +34,8 @@ FIT_ROWS = 5000
 # Allowed distance of all coefficients together from the exact minimum.
 TOLERANCE = 1e-4
 TERMS_AT_ONCE = 1024
+# Parts of the vocabulary whose inner products are summed apart; each part sends one number per pair of rows.
+TERM_PARTS = 8
 TILE_VALUES = 1 << 17
 MAX_STEPS = 100
 
@@ -95,7 +97,7 @@ def _inner_products(entries: DataFrame, n: int) -> np.ndarray:
     """The n x n inner products of the rows in ``row, term, x``."""
     products, add_tiles = _kernels(n)
     kind = "first long, tile binary"
-    tiles = entries.repartition("term").mapInArrow(products, kind)
+    tiles = entries.repartition(TERM_PARTS, "term").mapInArrow(products, kind)
     summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).collect()
     if not summed:
         return np.zeros((n, n))

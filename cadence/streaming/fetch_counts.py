@@ -2,8 +2,7 @@
 
 Spark keeps, per song, the fetches seen so far.  A new one changes the counts of its
 artist and day, and takes the mark "new song" from a later day if it comes late.  Only
-these changes are written, one folder per micro-batch, so a replayed batch takes its
-own place.  The counts are the sums of all changes.
+these changes are written; the counts are their sums.
 """
 
 from __future__ import annotations
@@ -17,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cadence.plans.snapshot import complete_versions
+from cadence.streaming.running_sums import add_changes, current_sums
 
-BATCHES_PER_BASE = 16
 _DAY_MICROS = 86_400_000_000
+_KEYS = ["artist_name", "day"]
 _COUNTS = "artist_name string, day int, fetches long, songs long, new_songs long"
 
 
@@ -59,25 +58,11 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         yield pd.DataFrame(rows, columns=["artist_name", "day", "fetches", "songs", "new_songs"])
 
 
-def _summed(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("artist_name", "day").agg(*(F.sum(c).alias(c) for c in ("fetches", "songs", "new_songs")))
-
-
-def _changes(spark: SparkSession, out: str) -> tuple[DataFrame, list[int]]:
-    base = max(complete_versions(spark, out, "base"), default=-1)
-    batches = [n for n in complete_versions(spark, out, "batch") if n > base]
-    paths = [f"{out}/base-{base}"] * (base >= 0) + [f"{out}/batch-{n}" for n in batches]
-    return spark.read.schema(_COUNTS).parquet(*paths) if paths else spark.createDataFrame([], _COUNTS), batches
-
-
 def count_fetches(fetches: DataFrame, out: str, checkpoint: str):
     """Keep the counts under ``out`` current; progress and the fetches seen are in ``checkpoint``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _summed(batch).write.mode("overwrite").parquet(f"{out}/batch-{batch_id}")
-        changes, batches = _changes(batch.sparkSession, out)
-        if len(batches) >= BATCHES_PER_BASE:
-            _summed(changes).write.mode("overwrite").parquet(f"{out}/base-{batches[-1]}")
+        add_changes(batch, _KEYS, out, batch_id)
 
     keyed = fetches.select("song_id", "artist_name", F.unix_micros("fetched_at").alias("at")).groupBy("song_id")
     changes = keyed.applyInPandasWithState(_update, _COUNTS, "seen string", "update", GroupStateTimeout.NoTimeout)
@@ -86,4 +71,4 @@ def count_fetches(fetches: DataFrame, out: str, checkpoint: str):
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
     """Per ``artist_name`` and UTC ``day``: distinct ``fetches`` and ``songs``, and songs first fetched then."""
-    return _summed(_changes(spark, out)[0]).withColumn("day", F.date_from_unix_date("day"))
+    return current_sums(spark, _KEYS, out, _COUNTS).withColumn("day", F.date_from_unix_date("day"))

@@ -15,6 +15,7 @@ from cadence.operators.suggestions import suggest_artists
 from cadence.sources.files import read_list_lines, read_text_folders
 from cadence.streaming import jobs as streams
 from cadence.streaming.fetch_counts import count_fetches, current_counts
+from cadence.streaming.genre_model import current_model, learn_genres
 
 FETCH = "song_id long, artist_name string, is_song boolean, popularity long, fetched_at timestamp"
 
@@ -139,3 +140,28 @@ def test_counts_survive_restarts_and_late_fetches(spark, cuts):
     news = [(artist, at.date()) for at, artist in first.values()]
     expected = {(*row, len(f), len({s for s, _ in f}), news.count(row)) for row, f in seen.items()}
     assert set(map(tuple, current_counts(spark, f"{out}/counts").collect())) == expected
+
+
+def test_model_of_a_stream_equals_one_fit_on_all_files(spark):
+    rng = random.Random(2)
+    kind = "path string, text string"
+    lyrics = {f"x/{g}/{k}.txt": " ".join(f"{w}{g}" if w == "own" else w for w in rng.choices(["own", "alpha", "beta", "gamma"], k=200)) + f" once{k}"
+              for g, n in (("rock", 7), ("rap", 3), ("edm", 4), ("trap", 2)) for k in range(n)}
+    rows = [*lyrics.items(), ("x/rock/short.txt", "too short"), ("x/rock/null.txt", None)]
+    stop_words, lemmas = spark.createDataFrame([("beta",)], "word string"), spark.createDataFrame([("gamma", "alpha", "n")], "form string, lemma string, pos string")
+    genre_map = spark.createDataFrame([("rock", 2), ("rap", 3), ("edm", 5)], "genre string, group int")
+    source, out = tempfile.mkdtemp(prefix="src-"), tempfile.mkdtemp(prefix="out-")
+    for part in (rows[:2], rows[2:9], rows[9:]):
+        spark.createDataFrame(part, kind).write.mode("append").parquet(f"{source}/song_files.parquet")
+        files = streams.table_stream(spark, source, "song_files", spark.createDataFrame([], kind).schema)
+        streams.run_to_completion(learn_genres(files, stop_words, lemmas, genre_map, f"{out}/counts", f"{out}/checkpoint"))
+    having, sizes = defaultdict(int), {2: 7, 3: 3}
+    for path, text in lyrics.items():
+        group = {"rock": 2, "rap": 3}.get(path.split("/")[1])
+        tokens = ["alpha" if w == "gamma" else w for w in text.split() if w != "beta"]
+        for term in {*tokens, *map(" ".join, zip(tokens, tokens[1:]))} if group else ():
+            having[group, term] += 1
+    common = {t for _, t in having if having.get((2, t), 0) + having.get((3, t), 0) > 5}
+    expected = {(g, t): (n, pytest.approx((n + 0.02864) / (sizes[g] + 0.05728))) for (g, t), n in having.items() if t not in common}
+    expected |= {(g, ""): (n, None) for g, n in sizes.items()}
+    assert {(r.group, r.term): (r.songs, r.probability) for r in current_model(spark, f"{out}/counts").collect()} == expected

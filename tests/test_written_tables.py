@@ -3,6 +3,7 @@
 import tempfile
 
 import pytest
+from pyspark.sql.types import StructType
 
 from cadence.operators.corpus import cap_per_genre, smallest_class_size
 from cadence.operators.features import term_counts, term_presence
@@ -61,5 +62,5 @@ def test_study_tells_clear_genres_apart_and_writes_its_input(spark):
     accuracy = {r.model: r.f1 for r in reports.where("row_name = 'accuracy'").collect()}
     assert accuracy == pytest.approx(dict.fromkeys(("huber_linear", "multinomial_nb", "bernoulli_nb", "hard_vote"), 1.0))
     assert confusion.where("model = 'hard_vote'").count() == 9 and confusion.where("label != prediction and n > 0").count() == 0
-    cleaned = read_csv_table(spark, out)
+    cleaned = read_csv_table(spark, out, StructType([SONG_TABLE_SCHEMA[c] for c in ("song_id", "genre", "song", "group", "cleaned_lyrics")]))
     assert cleaned.count() == 120 and {r.cleaned_lyrics for r in cleaned.collect()} <= {f"{t} w" for t in words.values()} | {f"{t} w " for t in words.values()}
