@@ -1,10 +1,12 @@
 """Extract the main text of web pages, without what the site puts around it.
 
 Elements that declare their role (menus, footers, forms and the like) go first.
-What a site repeats without saying so is found by counting: every element's
-subtree is hashed, the hashes are counted per host, and subtrees that recur on
-many pages of a host are deleted.  A page's own ``article`` or ``main`` element is
-its content, and nothing in it is taken for a template.
+What a site repeats without saying so is found by counting: the subtree of every
+box (any element that groups others, such as ``div`` or ``ul``) is hashed, the
+hashes are counted per host, and boxes that recur on many different pages of a host
+are deleted, inside articles too.  Copies of a page count once, so that a copied
+article is not taken for a template.  Single paragraphs, headings and other elements
+of running text stay, as articles quote and repeat each other.
 """
 
 from __future__ import annotations
@@ -17,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.stored import stored
 from cadence.llm.text_arrays import chunks
 from cadence.sources.tables import read_table
 
-LEAST_PAGES, LEAST_SHARE = 5, 0.1  # of a host, for a subtree to count as template
+LEAST_PAGES = 5  # different pages of a host that hold a box, for it to count as template
 
 # Elements that never hold article text.
 DROPPED = frozenset("aside button dialog footer form head iframe menu nav noscript select svg template".split())
@@ -35,6 +38,8 @@ DROPPED_ROLES = frozenset(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split())
+# Elements that hold running text or a page's content, which are never templates by themselves.
+CONTENT = frozenset("article blockquote body caption dd dt figcaption h1 h2 h3 h4 h5 h6 html li main p pre td th".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
@@ -48,7 +53,7 @@ def _has_dropped_role(attributes: str) -> bool:
 
 
 def text_blocks(html: str) -> list[tuple[str, list[int]]]:
-    """Blocks of text in page order, each with the hashes of the subtrees around it (none inside an article)."""
+    """Blocks of text in page order, each with the hashes of the boxes around it."""
     blocks: list[tuple[str, list[int]]] = []
     areas: list[str] = []  # of each block: the main element around it
     pieces: list[str] = []
@@ -68,7 +73,7 @@ def text_blocks(html: str) -> list[tuple[str, list[int]]]:
         nonlocal dropped, area
         while len(open_elements) > depth:
             name, first, dropped, outer = open_elements.pop()
-            if not area and first < len(blocks) and name not in ("html", "body"):
+            if first < len(blocks) and name not in CONTENT:
                 own = int.from_bytes(blake2b("\n".join([name, *(text for text, _ in blocks[first:])]).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
                 for _, around in blocks[first:]:
                     around.append(own)
@@ -122,12 +127,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null or empty pages have an empty text.  Cut-off pages keep all text up to the
     cut.  Pages without a url form a host of their own.
     """
-    parsed = pages.select("page_id", "url", "html").mapInArrow(_parse, "page_id long, url string, blocks array<struct<text string, around array<long>>>")
+    parsed = stored(pages.select("page_id", "url", "html").mapInArrow(_parse, "page_id long, url string, blocks array<struct<text string, around array<long>>>"), "page-blocks")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    found = parsed.select("page_id", host.alias("host"), F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree"))
-    sizes = pages.groupBy(host.alias("host")).agg(F.count("*").alias("pages"))
-    recurring = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES)
-    recurring = recurring.join(sizes, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("host", "subtree")
+    found = parsed.select("page_id", host.alias("host"), F.xxhash64("blocks.text").alias("content"), F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree"))
+    recurring = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= LEAST_PAGES).select("host", "subtree")
     deleted = found.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted"))
     kept = F.filter("blocks", lambda block: ~F.coalesce(F.arrays_overlap(block["around"], F.col("deleted")), F.lit(False)))
     return parsed.join(deleted, "page_id", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))

@@ -18,8 +18,10 @@ from cadence.llm.stored import fresh_path, stored
 from cadence.sources.tables import read_table
 
 LEAST_SHARED_BYTES = 100  # payloads below this are always stored in full
-FILE_RECORDS = 5000  # bounds what one task reads as a whole
-BROADCAST_ROWS = 500_000
+# A task reads a file as a whole, so pages are written by size: each kind's largest page times its records stays near
+# FILE_BYTES.  Pages above the last limit have a file each.
+FILE_BYTES, SIZE_LIMITS = 1 << 27, (1 << 15, 1 << 19)
+BROADCAST_ROWS = 250_000
 
 _MAGIC, _END = b"WARC/1.1\r\n", b"\r\n\r\n"
 _RECORD = "path string, offset long, next long, page_id long, record_type string, refers_to long, declared_digest string, declared_bytes long, payload binary"
@@ -33,16 +35,17 @@ def write_archive(pages: DataFrame, path: str) -> None:
     """One record per row of ``page_id``, ``url`` and ``html`` (null: empty), under the new folder ``path``.
 
     Of equal payloads of at least ``LEAST_SHARED_BYTES``, the one with the
-    smallest page_id is stored, and all others refer to it.
+    smallest page_id is stored, and all others refer to it.  Rows that share a page_id
+    are archived each by its own payload.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    digest = F.sha2(F.encode("html", "utf-8"), 256)
-    large = stored(pages.where(F.octet_length("html") >= LEAST_SHARED_BYTES).select("page_id", digest.alias("digest")), "payload-digests")
+    html = F.coalesce("html", F.lit(""))
+    pages = pages.select("page_id", "url", html.alias("html"), F.sha2(F.encode(html, "utf-8"), 256).alias("digest"))
+    large = stored(pages.where(F.octet_length("html") >= LEAST_SHARED_BYTES).select("page_id", "digest"), "payload-digests")
     first = large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to != last").drop("last")
-    revisits = stored(large.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    revisits = stored(large.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
     if revisits.count() <= BROADCAST_ROWS:
         revisits = F.broadcast(revisits)
-    again = F.col("refers_to").isNotNull() & (F.octet_length("html") >= LEAST_SHARED_BYTES)
+    again = F.col("refers_to").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length("html"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(again, "").otherwise(F.col("html")))
     def name(column: str) -> Column:
@@ -52,10 +55,14 @@ def write_archive(pages: DataFrame, path: str) -> None:
         F.lit(_MAGIC.decode()), _header("WARC-Type", F.when(again, "revisit").otherwise("response")),
         _header("WARC-Record-ID", name("page_id")), _header("WARC-Refers-To", F.when(again, name("refers_to"))),
         _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        _header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")), _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), digest)),
+        _header("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20]", "%20")), _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         _header("Content-Type", F.lit("application/http; msgtype=response")), _header("Content-Length", F.octet_length("block")), F.lit("\r\n"), F.col("block"))
-    rows = pages.join(revisits, "page_id", "left").withColumn("block", block).select(record.alias("value"))
-    rows.write.option("lineSep", _END.decode()).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+    size, least = F.octet_length("html"), 0
+    for most in (*SIZE_LIMITS, None):
+        part = pages.where((size >= least) & (size < most if most else F.lit(True)))
+        rows = part.join(revisits, ["page_id", "digest"], "left").withColumn("block", block).select(record.alias("value"))
+        rows.write.mode("append").option("lineSep", _END.decode()).option("maxRecordsPerFile", FILE_BYTES // most if most else 1).text(path)
+        least = most
 
 
 def _fields(head: bytes) -> dict[str, str]:

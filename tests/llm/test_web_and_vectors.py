@@ -23,6 +23,18 @@ def test_blocks_that_a_site_repeats_are_deleted(spark):
     assert text == {k: f"Story number {k}" for k in range(12)} | {50: "All rights of a.org", 51: ""}
 
 
+def test_boxes_repeated_in_articles_go_and_copied_pages_stay(spark):
+    box = "<div><p>Join our list</p></div>"
+    pages = [(k, "http://a.org/", f"<article><h1>News</h1><p>Story {k}</p>{box}<p>To be continued</p></article>") for k in range(12)]
+    pages += [(k, "http://b.org/", "<div><div><p>The same story</p></div><p>on every page</p></div>") for k in range(20, 32)]
+    pages += [(k, "http://c.org/", f"<main><div><p>The same story</p></div>{box}</main>") for k in range(40, 52)]
+    # A large host: the box is on few of its pages.
+    pages += [(k, "http://d.org/", f"<div><p>Page {k}</p></div>" + box * (k < 106)) for k in range(100, 300)]
+    text = {r.page_id: r.text for r in extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert text == ({k: f"News\nStory {k}\nTo be continued" for k in range(12)} | {k: "The same story\non every page" for k in range(20, 32)}
+                    | {k: "The same story\nJoin our list" for k in range(40, 52)} | {k: f"Page {k}" for k in range(100, 300)})
+
+
 def test_archive_round_trip_with_records_quoted_in_payloads(spark):
     quoted = "x WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:77>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n y" * 2
     payloads = [None, "", "short", "short", "long é" * 40, "long é" * 40, quoted, quoted, "\r\n\r\n" * 60]
@@ -39,6 +51,17 @@ def test_archive_round_trip_with_records_quoted_in_payloads(spark):
             assert (rows[k].record_type, bytes(rows[k].payload)) == ("response", (payload or "").encode())
 
 
+def test_archive_keeps_each_payload_of_a_repeated_id_and_bounds_files(spark):
+    copied, large = "copied " * 20, "large " * 20_000
+    pages = [(1, copied), (2, copied), (2, "only here " * 20), (3, large), (4, large + "x"), (5, "y" * 600_000), (6, "z" * 600_000)]
+    path = tempfile.mkdtemp(prefix="warc-") + "/files"
+    write_archive(spark.createDataFrame([(k, None, p) for k, p in pages], "page_id long, url string, html string").coalesce(1), path)
+    rows = read_archive(spark, path, "page_id", "record_type", "refers_to", "payload").collect()
+    got = sorted((r.page_id, r.record_type, r.refers_to or 0, bytes(r.payload or b"").decode()) for r in rows)
+    assert got == sorted((k, "revisit", 1, "") if (k, p) == (2, copied) else (k, "response", 0, p) for k, p in pages)
+    assert max(r.length for r in spark.read.format("binaryFile").load(path).select("length").collect()) < 700_000
+
+
 def test_top_k_matches_all_pairs(spark):
     rng = np.random.default_rng(1)
     data = [(k, [float(x) for x in rng.normal(size=4)]) for k in range(300)] + [(k, [1.0, 1.0, 1.0, 1.0]) for k in range(300, 340)]
