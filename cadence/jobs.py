@@ -510,6 +510,12 @@ def genre_tree(spark: SparkSession, folder: str) -> DataFrame:
     return tree(_rows(spark, folder))
 
 
+def lyrics_topics(spark: SparkSession, folder: str) -> DataFrame:
+    """The themes that songs of each coarse genre sing about, as weighted words."""
+    from cadence.operators.topics import lyrics_topics as topics
+    return topics(_rows(spark, folder))
+
+
 def grid_search_alpha(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated accuracy of the Bernoulli smoothing grid; the best one is refit."""
     from cadence.operators.naive_bayes import fit_bernoulli_nb
