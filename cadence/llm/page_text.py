@@ -130,7 +130,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # Pages are parsed for counting and again for their text, which takes less than writing all texts out in between.
     parsed = pages.select("page_id", "url", "html").mapInArrow(_parse, "page_id long, url string, blocks array<struct<text string, around array<long>>>")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    found = parsed.select("page_id", host.alias("host"), F.xxhash64("blocks.text").alias("content"), F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree"))
+    found = stored(parsed.select("page_id", host.alias("host"), F.xxhash64("blocks.text").alias("content"), F.explode(F.array_distinct(F.flatten("blocks.around"))).alias("subtree")), "page-boxes")
     recurring = found.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= LEAST_PAGES).select("host", "subtree")
     deleted = stored(found.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("deleted")), "page-templates")
     kept = F.filter("blocks", lambda block: ~F.coalesce(F.arrays_overlap(block["around"], F.col("deleted")), F.lit(False)))
