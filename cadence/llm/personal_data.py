@@ -1,10 +1,12 @@
 """Find and redact personal data, with Spark expressions alone.
 
 Strict rules find addresses and numbers in their usual form.  Broad generators then
-propose whatever else looks like one, and boosted trees judge each proposal by its
-form and its surroundings.  The trees learn from what the strict rules miss, labelled
-by other evidence, and from confirmed numbers rewritten in forms that these rules
-would miss.  They run as plain column expressions.
+propose whatever else looks like one, or like a secret key, and boosted trees judge
+each proposal by its form and its surroundings.  The trees learn from examples whose
+label is known because they were made: confirmed values rewritten in forms that the
+strict rules miss, and random keys and plain codes.  Other numbers of the texts are
+examples against, unless something speaks for them.  The trees run as plain column
+expressions.
 """
 
 from __future__ import annotations
@@ -30,10 +32,20 @@ _PATTERNS = {
     "card": r"(?:(?<![0-9])|\G)[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-_PROPOSAL = r"(?:(?<![^\s@<>\"])|\G)[^\s@<>\"]++@[^\s@<>\"]++|[+(]{0,2}[0-9](?:[ ().,/-]{0,2}[0-9]){6,}+"
+_PROPOSAL = "|".join((
+    r"(?:(?<![^\s@<>\"])|\G)[^\s@<>\"]++@[^\s@<>\"]++",
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[\[(]at[\])] ?[A-Za-z0-9-]++(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]++)++",
+    r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+=*+",
+    r"[+(]{0,2}[0-9](?:[ ().,/-]{0,2}[0-9]){6,}+",
+))
+_MAY_PROPOSE = r"[0-9@]|[\[(]at[\])]"
 _OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 _HINTS = r"(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|account|address|ip|host)[^\p{L}]*$"
-# Evidence for what the strict rules miss: a word right before it, or its grouping.
+_SECRET_WORD = r"(?i)(?:token|key|secret|passw(?:or)?d|pwd|credentials?|bearer)[\"']? ?[=:]{0,2} ?[\"']?$"
+# What stands before made examples of keys, and of codes that are none.
+_BEFORE_KEYS = ('token = "', "api_key: ", "secret=", "password: ", "Authorization: Bearer ", 'access key "')
+_BEFORE_CODES = ("commit ", "sha256:", 'checksum = "', "etag: ", 'id="', "see file ", "")
+# What may speak for a value that the strict rules miss: a word right before it, or its grouping.
 _PHONE_WORD = r"(?i)(?:phone|tel|call|fax|mobile|cell|dial)[^\p{L}]*$"
 _CARD_WORD = r"(?i)(?:card|visa|mastercard|amex)[^\p{L}]*$"
 _PHONE_GROUPS = r"^(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}$"
@@ -81,13 +93,49 @@ def _evident(value: Column, before: Column) -> Column:
     """Whether number plans, check digits or the words before it speak for a value that the strict rules miss."""
     size = F.length(_digits(value))
     phone = size.between(10, 15) & (value.rlike(_PHONE_GROUPS) | before.rlike(_PHONE_WORD))
-    card = F.when(size.between(14, 19), luhn(_digits(value)) & (value.rlike(_CARD_GROUPS) | before.rlike(_CARD_WORD)))
-    return F.when(F.contains(value, F.lit("@")), value.rlike(_ANY_ADDRESS)).otherwise(phone | F.coalesce(card, F.lit(False)))
+    card = _checked(value) & (value.rlike(_CARD_GROUPS) | before.rlike(_CARD_WORD))
+    return F.when(value.rlike(r"@|[\[(]at[\])]"), value.rlike(_ANY_ADDRESS) | ~F.contains(value, F.lit("@"))).otherwise(phone | card | before.rlike(_SECRET_WORD))
 
 
-def _rewritten(value: Column) -> Column:
-    """A confirmed phone number without its plus, and without its country code; null for all else."""
-    return F.when(value.rlike(r"^\+[0-9]"), F.array(F.substring(value, 2, 1000), F.regexp_replace(value, r"^\+[0-9]{1,3}[ .-]+", "")))
+def _checked(value: Column) -> Column:
+    """Whether the value has as many digits as a card number, and passes its check."""
+    digits = _digits(value)
+    return F.coalesce(F.when(F.length(digits).between(14, 19) & ~value.rlike("[A-Za-z]"), luhn(digits)), F.lit(False))
+
+
+def _example(value: Column, before: Column, label: int) -> Column:
+    return F.struct(value.alias("value"), before.alias("before"), F.lit(float(label)).alias("label"))
+
+
+def _rewritten(value: Column, before: Column) -> Column:
+    """Examples from a confirmed value, in forms that the strict rules miss.
+
+    A phone number loses its plus, then its country code; an address spells out its
+    sign; a card number gets dots.  The same card number with one digit changed is an
+    example against.
+    """
+    local, digits = F.regexp_replace(value, r"^\+[0-9]{1,3}[ .-]+", ""), _digits(value)
+    spelt = F.regexp_replace(value, "@", " [at] ")
+    changed = F.concat(F.left(digits, F.length(digits) - 1), (F.right(digits, F.lit(1)).cast("int") + 1) % 10)
+
+    def dotted(number: Column) -> Column:
+        return F.regexp_replace(number, "([0-9]{4})(?=[0-9])", "$1.")
+
+    return (
+        F.when(F.contains(value, F.lit("@")), F.array(_example(spelt, before, 1), _example(F.regexp_replace(spelt, r"\.(?=[A-Za-z]+$)", " [dot] "), F.lit(""), 1)))
+        .when(value.rlike(r"^\+[0-9]"), F.array(_example(F.substring(value, 2, 1000), before, 1), _example(local, before, 1), _example(local, F.lit(""), 1)))
+        .when(_checked(value), F.array(_example(dotted(digits), before, 1), _example(dotted(changed), before, 0))))
+
+
+def _made_keys(text: Column) -> Column:
+    """Random keys where keys stand, and examples against: such codes elsewhere, and words joined to a name."""
+    def one_of(values: list[Column]) -> Column:
+        return F.array(*values)[F.pmod(F.xxhash64(text, F.lit(len(values))), F.lit(len(values))).cast("int")]
+
+    code = one_of([F.sha1(text), F.md5(text), F.sha2(text, 256), F.regexp_replace(F.base64(F.unhex(F.sha1(text))), "=", "")])
+    name = F.concat(F.regexp_replace(F.left(text, F.lit(40)), "[^A-Za-z]+", "-"), F.lit("-part-2024"))
+    key, other = (one_of([F.lit(words) for words in places]) for places in (_BEFORE_KEYS, _BEFORE_CODES))
+    return F.array(_example(code, key, 1), _example(code, other, 0), _example(name, key, 0), _example(name, other, 0))
 
 
 def _may_hold(text: Column, kind: str) -> Column:
@@ -157,17 +205,19 @@ def _replace_by_rules(rows: DataFrame, text: str, replacement) -> DataFrame:
 
 
 def _likely_kind(value: Column) -> Column:
-    digits = F.length(_digits(value))
-    return F.when(F.contains(value, F.lit("@")), "email").when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip").when(digits >= 14, "card").otherwise("phone")
+    address, letters, digits = value.rlike(r"@|[\[(]at[\])]"), value.rlike("[A-Za-z]"), F.length(_digits(value))
+    return F.when(address, "email").when(letters, "secret").when(digits >= 14, "card").when(value.rlike(r"^[0-9]+(?:\.[0-9]+){3}$"), "ip").otherwise("phone")
 
 
 def _form(value: Column, before: Column, after: Column) -> dict[str, Column]:
+    """What the trees see.  Counts end at 20, so that long codes have few different forms."""
     digits, size = F.length(_digits(value)), F.length(value)
     return {
-        "digits": digits, "others": size - digits, "at": F.contains(value, F.lit("@")).cast("int"), "plus": F.startswith(value, F.lit("+")).cast("int"),
+        "digits": F.least(digits, F.lit(20)), "others": F.least(size - digits, F.lit(20)), "at": value.rlike(r"@|[\[(]at[\])]").cast("int"), "plus": F.startswith(value, F.lit("+")).cast("int"),
         "dots": size - F.length(F.replace(value, F.lit("."))), "blanks": size - F.length(F.replace(value, F.lit(" "))),
-        "brackets": size - F.length(F.replace(value, F.lit("("))), "last": F.length(F.regexp_extract(value, "[0-9]*$", 0)),
+        "brackets": size - F.length(F.replace(value, F.lit("("))), "last": F.least(F.length(F.regexp_extract(value, "[0-9]*$", 0)), F.lit(20)),
         "joined": (before.rlike(r"[\p{L}\p{N}_=\"]$") | after.rlike(r"^[\p{L}\p{N}_=\"]")).cast("int"), "hinted": before.rlike(_HINTS).cast("int"),
+        "runs": F.least(F.size(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))), F.lit(6)), "checked": _checked(value).cast("int"), "named": before.rlike(_SECRET_WORD).cast("int"),
     }
 
 
@@ -222,47 +272,53 @@ class ProposalJudge:
                 return
 
     def accepts(self, value: Column, before: Column, after: Column) -> Column:
-        features = list(_form(value, before, after).values())
+        if not np.isfinite(self.threshold):
+            return F.lit(False)
 
-        def walk(tree) -> Column:
+        def walk(tree, form: Column) -> Column:
             if isinstance(tree, float):
                 return F.lit(tree)
             feature, limit, low, high = tree
-            return F.when(features[feature] <= limit, walk(low)).otherwise(walk(high))
+            return F.when(form[feature] <= limit, walk(low, form)).otherwise(walk(high, form))
 
-        return reduce(lambda a, b: a + b, map(walk, self.trees)) >= self.threshold if np.isfinite(self.threshold) else F.lit(False)
+        # As the variable of a lambda, the form is worked out once for all trees.
+        forms = F.array(F.array(*_form(value, before, after).values()))
+        return F.exists(forms, lambda form: reduce(lambda a, b: a + b, (walk(tree, form) for tree in self.trees)) >= self.threshold)
 
 
 def fit_judge(documents: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ProposalJudge:
-    """Learn from the proposals in about ``sample_texts`` texts; half of these set the threshold.
+    """Learn from about ``sample_texts`` texts that hold numbers or addresses; half of these set the threshold.
 
-    Only proposals that the strict rules miss set it, as only these are judged later.
     Without examples for and against nothing can be learnt, and nothing is accepted.
     """
     # A plain explode would make Spark filter texts by the whole expression first, and work it out again.
     holding = documents.select("text").where(F.col("text").rlike(r"@|[0-9][^\p{L}]{5,}[0-9]"))
     share = min(1.0, sample_texts / max(holding.count(), 1))
-    sample = holding.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    found = _matches(sample, "text", "proposals", _PROPOSAL, F.lit(True)).select(F.pmod(F.crc32("text"), F.lit(2)).alias("apart"), F.explode_outer("proposals").alias("p")).where("p is not null")
-    confirmed = reduce(lambda a, b: a | b, (_confirms(kind, F.col("p.value")) for kind in KINDS))
-    found = found.withColumn("made", confirmed)
-    values = F.when(F.col("made"), _rewritten(F.col("p.value"))).otherwise(F.array("p.value"))
-    found = found.select("apart", "made", "p.before", "p.after", F.explode_outer(values).alias("value")).where("value is not null")
-    label = F.col("made") | _evident(F.col("value"), F.col("before"))
+    sample = holding.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).withColumn("apart", F.pmod(F.crc32("text"), F.lit(2)))
+    found = _matches(sample, "text", "proposals", _PROPOSAL, F.lit(True)).select("apart", F.explode_outer("proposals").alias("p")).where("p is not null").select("apart", "p.*")
+    confirmed = reduce(lambda a, b: a | b, (_confirms(kind, F.col("value")) for kind in KINDS))
+    against = F.when(~_evident(F.col("value"), F.col("before")), F.array(_example(F.col("value"), F.col("before"), 0)))
+    examples = found.select("apart", "after", F.explode_outer(F.when(confirmed, _rewritten(F.col("value"), F.col("before"))).otherwise(against)).alias("e"))
+    examples = examples.union(sample.select("apart", F.lit(" ").alias("after"), F.explode_outer(_made_keys(F.col("text"))).alias("e"))).where("e is not null").select("apart", "after", "e.*")
     form = _form(F.col("value"), F.col("before"), F.col("after"))
-    rows = found.select("apart", "made", label.cast("double").alias("label"), *(c.cast("double").alias(name) for name, c in form.items()))
-    names = rows.columns[3:]
-    forms = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight")).collect()
+    rows = examples.select("apart", "label", *(c.cast("double").alias(name) for name, c in form.items()))
+    forms = rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias("weight")).orderBy(*rows.columns).collect()
     judge = ProposalJudge()
-    apart, made, label, weight = (np.array([row[c] for row in forms], float) for c in ("apart", "made", "label", "weight"))
-    forms = np.array([[row[name] for name in names] for row in forms], float).reshape(-1, len(names))
-    learnt, tried = apart == 0, (apart == 1) & (made == 0)
+    apart, label, weight = (np.array([row[c] for row in forms], float) for c in ("apart", "label", "weight"))
+    forms = np.array([[row[name] for name in form] for row in forms], float).reshape(-1, len(form))
+    learnt, tried = apart == 0, apart == 1
     if len(np.unique(label[learnt])) == 2 and tried.any():
         judge.fit(forms[learnt], label[learnt], weight[learnt])
         judge.calibrate(forms[tried], label[tried], weight[tried])
     return judge
 
 
+def _settled(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The rows as they are; Spark won't work the named columns out again in order to filter by them early."""
+    others = [c for c in rows.columns if c not in names]
+    return rows.select(*others, F.explode_outer(F.array(F.struct(*names))).alias("_settled")).select(*others, *(F.col("_settled")[c].alias(c) for c in names))
+
+
 def find_personal_data(documents: DataFrame, judge: ProposalJudge, carry: list[str]) -> DataFrame:
     """The ``carry`` columns with the spans of each kind and those ``judged``, all on whole texts.
 
@@ -273,15 +329,16 @@ def find_personal_data(documents: DataFrame, judge: ProposalJudge, carry: list[s
         rows = _matches(rows, "_text", kind, _PATTERNS[kind], _may_hold(F.col("_text"), kind))
         rows = rows.withColumn(kind, _confirmed(kind))
     rows = _replace_by_rules(rows, "_text", lambda kind, value: F.repeat(F.lit(_FILLER), F.length(value)))
-    rows = _matches(rows, "_text", "judged", _PROPOSAL, F.col("_text").rlike("[0-9@]"))
-    return rows.withColumn("judged", F.filter("judged", lambda span: ~F.contains(span["value"], F.lit(_FILLER)) & judge.accepts(span["value"], span["before"], span["after"]))).drop("_text")
+    rows = _matches(rows, "_text", "judged", _PROPOSAL, F.col("_text").rlike(_MAY_PROPOSE))
+    judged = F.filter("judged", lambda span: ~F.contains(span["value"], F.lit(_FILLER)) & judge.accepts(span["value"], span["before"], span["after"]))
+    return _settled(rows.withColumn("judged", judged).drop("_text"), [*KINDS, "judged"])
 
 
 def redact(documents: DataFrame, judge: ProposalJudge | None = None) -> DataFrame:
     """Documents with personal data replaced by its kind in brackets; all else stays as it is."""
     judge = judge or fit_judge(documents)
     rows = _replace_by_rules(documents.select(F.struct(*documents.columns).alias("_row"), F.col("text").alias("_text")), "_text", lambda kind, value: F.lit(f"[{kind.upper()}]"))
-    rows = _replace(rows, "_text", _PROPOSAL, F.col("_text").rlike("[0-9@]"), judge.accepts, lambda value: F.lit("[PRIVATE]"))
+    rows = _settled(_replace(rows, "_text", _PROPOSAL, F.col("_text").rlike(_MAY_PROPOSE), judge.accepts, lambda value: F.lit("[PRIVATE]")), ["_text"])
     return rows.select(*(F.col("_text").alias("text") if c == "text" else F.col("_row")[c].alias(c) for c in documents.columns))
 
 
