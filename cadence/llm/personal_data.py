@@ -42,6 +42,9 @@ _MAY_PROPOSE = r"[0-9@]|[\[(]at[\])]"
 _OCTETS = r"^0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 _HINTS = r"(?i)(?:mail|contact|phone|tel|call|fax|mobile|card|visa|account|address|ip|host)[^\p{L}]*$"
 _SECRET_WORD = r"(?i)(?:token|key|secret|passw(?:or)?d|pwd|credentials?|bearer)[\"']? ?[=:]{0,2} ?[\"']?$"
+# Beginnings by which well-known services mark their keys.
+_KEY_STARTS = ("AKIA", "ASIA", "ghp_", "gho_", "glpat-", "xoxb-", "xoxp-", "sk_live_", "AIza")
+_MARKED_KEY = f"^(?:{'|'.join(_KEY_STARTS)})[A-Za-z0-9_-]{{12,}}$"
 # What stands before made examples of keys, and of codes that are none.
 _BEFORE_KEYS = ('token = "', "api_key: ", "secret=", "password: ", "Authorization: Bearer ", 'access key "')
 _BEFORE_CODES = ("commit ", "sha256:", 'checksum = "', "etag: ", 'id="', "see file ", "")
@@ -94,7 +97,7 @@ def _evident(value: Column, before: Column) -> Column:
     size = F.length(_digits(value))
     phone = size.between(10, 15) & (value.rlike(_PHONE_GROUPS) | before.rlike(_PHONE_WORD))
     card = _checked(value) & (value.rlike(_CARD_GROUPS) | before.rlike(_CARD_WORD))
-    return F.when(value.rlike(r"@|[\[(]at[\])]"), value.rlike(_ANY_ADDRESS) | ~F.contains(value, F.lit("@"))).otherwise(phone | card | before.rlike(_SECRET_WORD))
+    return F.when(value.rlike(r"@|[\[(]at[\])]"), value.rlike(_ANY_ADDRESS) | ~F.contains(value, F.lit("@"))).otherwise(phone | card | before.rlike(_SECRET_WORD) | value.rlike(_MARKED_KEY))
 
 
 def _checked(value: Column) -> Column:
@@ -128,14 +131,15 @@ def _rewritten(value: Column, before: Column) -> Column:
 
 
 def _made_keys(text: Column) -> Column:
-    """Random keys where keys stand, and examples against: such codes elsewhere, and words joined to a name."""
+    """Random keys where keys stand, marked keys anywhere, and examples against: such codes elsewhere, and words joined to a name."""
     def one_of(values: list[Column]) -> Column:
         return F.array(*values)[F.pmod(F.xxhash64(text, F.lit(len(values))), F.lit(len(values))).cast("int")]
 
     code = one_of([F.sha1(text), F.md5(text), F.sha2(text, 256), F.regexp_replace(F.base64(F.unhex(F.sha1(text))), "=", "")])
     name = F.concat(F.regexp_replace(F.left(text, F.lit(40)), "[^A-Za-z]+", "-"), F.lit("-part-2024"))
     key, other = (one_of([F.lit(words) for words in places]) for places in (_BEFORE_KEYS, _BEFORE_CODES))
-    return F.array(_example(code, key, 1), _example(code, other, 0), _example(name, key, 0), _example(name, other, 0))
+    marked = F.concat(one_of([F.lit(start) for start in _KEY_STARTS]), F.upper(F.left(F.sha1(text), F.lit(16))))
+    return F.array(_example(marked, key, 1), _example(marked, other, 1), _example(code, key, 1), _example(code, other, 0), _example(name, key, 0), _example(name, other, 0))
 
 
 def _may_hold(text: Column, kind: str) -> Column:
@@ -218,6 +222,7 @@ def _form(value: Column, before: Column, after: Column) -> dict[str, Column]:
         "brackets": size - F.length(F.replace(value, F.lit("("))), "last": F.least(F.length(F.regexp_extract(value, "[0-9]*$", 0)), F.lit(20)),
         "joined": (before.rlike(r"[\p{L}\p{N}_=\"]$") | after.rlike(r"^[\p{L}\p{N}_=\"]")).cast("int"), "hinted": before.rlike(_HINTS).cast("int"),
         "runs": F.least(F.size(F.regexp_extract_all(value, F.lit("[0-9]+"), F.lit(0))), F.lit(6)), "checked": _checked(value).cast("int"), "named": before.rlike(_SECRET_WORD).cast("int"),
+        "marked": value.rlike(_MARKED_KEY).cast("int"),
     }
 
 
