@@ -13,23 +13,24 @@ MLlib has no such loss.  The minimizing w is a combination of training rows, so
 the search needs one number per row and class, and the rows' inner products,
 but no array as long as the vocabulary.  Spark adds up the inner products over
 blocks of terms; the driver solves for the rows' numbers, and Spark turns them
-into a weights table.  Inner products grow with the square of the rows, so beyond
-``FIT_ROWS`` documents this gives only the start: Newton steps over all rows
-follow, with every vector a Spark table, until the minimum is reached.
+into a weights table.  All inner products together grow with the square of the
+rows, so beyond ``FIT_ROWS`` documents they are never written down: the search
+goes on by conjugate gradients, and Spark multiplies the rows' numbers with the
+stored term weights, one job a step.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.operators.scoring import LinearModel, class_sizes, no_model
 from cadence.sources.stored import stored
 
 ALPHA = 1e-4
-# Training documents whose inner products are taken; of more, a random sample gives the start.
+# Training documents whose inner products are all held at once; with more, each step multiplies with them anew.
 FIT_ROWS = 5000
 # Allowed distance of all coefficients together from the exact minimum.
 TOLERANCE = 1e-4
@@ -37,6 +38,7 @@ TERMS_AT_ONCE = 1024
 # Parts of the vocabulary whose inner products are summed apart; each part sends one number per pair of rows.
 TERM_PARTS = 8
 TILE_VALUES = 1 << 17
+PACKED_ENTRIES = 1 << 18  # term weights in one stored block
 MAX_STEPS = 100
 
 
@@ -142,74 +144,139 @@ def _solve(gram: np.ndarray, y: np.ndarray, s: np.ndarray, alpha: float) -> tupl
     return a, float(b)
 
 
-def _minimize(weights: DataFrame, labels: DataFrame, start: DataFrame, sides: list[tuple], n: int, alpha: float) -> DataFrame:
-    """``term, w`` at the minimum over all rows, from a start near it; the empty term holds the intercepts.
+def _packers(n: int):
+    """Functions over Arrow batches that pack the entries of ``n`` rows by term, and multiply with them.
 
-    ``sides`` holds each model's positive class and the weights of positive and
-    other rows.  Each Newton step is solved by conjugate gradients for all models
-    together, and Spark adds up the products with the rows.  The objective bends
-    by ``alpha`` at least, so the gradient bounds the distance from the minimum.
+    They are nested for the same reason as those of ``_kernels``.
     """
-    models = range(len(sides))
-    entries = stored(weights.select("song_id", "term", F.col("weight").cast("double").alias("x")).unionByName(
-        labels.select("song_id", F.lit("").alias("term"), F.lit(1.0).alias("x"))), "linear-entries")
 
-    def each(value) -> Column:
-        return F.array(*[value(k) for k in models])
+    def pack(batches):
+        """Blocks of whole terms; entries arrive sorted by term."""
+        held, count = [], 0
 
-    def dot(a: str, b: str) -> Column:
-        return sum(F.col(a)[k] * F.col(b)[k] for k in models)
+        def block(parts, whole):
+            """The parts as one block; unless ``whole``, the last term waits for its other entries."""
+            row, term, x = (np.concatenate(column) for column in zip(*parts))
+            starts = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
+            end = len(term) if whole else starts[-1]
+            starts = starts[starts < end]
+            packed = {"row": row[:end].astype(np.int32), "x": x[:end], "start": starts.astype(np.int32)}
+            rest = [(row[end:], term[end:], x[end:])] if end < len(term) else []
+            return pa.RecordBatch.from_pydict({name: [values.tobytes()] for name, values in packed.items()}) if end else None, rest
 
-    def multiply(vector: DataFrame, on: str, to: str, name: str) -> DataFrame:
-        """The entries times a vector over terms or rows."""
-        vector = vector.select(on, F.col(name).alias("_v"))
-        return entries.join(vector, on).groupBy(to).agg(each(lambda k: F.sum(F.col("x") * F.col("_v")[k])).alias("_sum"))
-
-    def total(table: DataFrame, *values: Column) -> list[float]:
-        return [float(x or 0.0) for x in table.agg(*[F.sum(v) for v in values]).first()]
+        for batch in batches:
+            if batch.num_rows:
+                held.append(tuple(batch.column(name).to_numpy() for name in ("row", "term", "x")))
+                count += batch.num_rows
+            if count >= PACKED_ENTRIES:
+                packed, held = block(held, False)
+                count = 0
+                if packed:
+                    yield packed
+        if held:
+            yield block(held, True)[0]
+
+    def multiplier(vectors):
+        def multiply(batches):
+            """The inner products of the rows, over the terms of these blocks, times the vectors."""
+            columns = np.ascontiguousarray(vectors.value.T)
+            out = np.zeros(columns.shape)
+            for batch in batches:
+                for packed in zip(*(batch.column(name) for name in ("row", "x", "start"))):
+                    row, x, start = (np.frombuffer(v.as_buffer(), kind) for v, kind in zip(packed, (np.int32, float, np.int32)))
+                    uses = np.diff(np.append(start, len(row)))
+                    for column, total in zip(columns, out):
+                        total += np.bincount(row, x * np.repeat(np.add.reduceat(x * column[row], start), uses), n)
+            out = out.ravel()
+            for first in range(0, len(out), TILE_VALUES):
+                yield pa.RecordBatch.from_pydict({"first": [first], "tile": [out[first : first + TILE_VALUES].tobytes()]})
+
+        return multiply
+
+    return pack, multiplier
+
+
+def _multiplier(entries: DataFrame, n: int):
+    """A function that multiplies an array of ``n`` rows with the inner products of the rows in ``row, term, x``."""
+    pack, multiplier = _packers(n)
+    add_tiles = _kernels(n)[1]
+    context, kind = entries.sparkSession.sparkContext, "first long, tile binary"
+    packed = entries.repartition(4 * TERM_PARTS, "term").sortWithinPartitions("term").mapInArrow(pack, "row binary, x binary, start binary")
+    packed = stored(packed, "linear-entries").coalesce(TERM_PARTS)
+
+    def multiply(vectors: np.ndarray) -> np.ndarray:
+        sent = context.broadcast(vectors)
+        tiles = packed.mapInArrow(multiplier(sent), kind)
+        summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).collect()
+        sent.destroy()
+        if not summed:
+            return np.zeros(vectors.shape)
+        return np.frombuffer(b"".join(r.tile for r in sorted(summed, key=lambda r: r.first))).reshape(vectors.shape[::-1]).T
+
+    return multiply
+
+
+def _search(multiply, y: np.ndarray, s: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
+    """What ``_solve`` finds, for all models (columns) together and without the inner products themselves.
+
+    The steps are those of ``_solve``; conjugate gradients solve each linear system
+    among the coefficients that add up to zero, as those of the minimum do.  The
+    objective bends by ``alpha`` at least, so the gradient bounds the distance
+    from the minimum.
+    """
+    n = len(y)
+    a, b, inner = np.zeros(y.shape), np.zeros(y.shape[1]), np.zeros(y.shape)
+    ridge = n * alpha / (2 * s)
 
-    def added(k: int) -> Column:
-        return F.coalesce(F.col("_sum")[k], F.lit(0.0))
+    def objective(a: np.ndarray, b: np.ndarray, inner: np.ndarray) -> np.ndarray:
+        z = y * (inner + b)
+        return (s * np.where(z >= 1, 0.0, np.where(z >= -1, (1 - z) ** 2, -4 * z))).sum(0) / n + alpha / 2 * (a * inner).sum(0)
 
-    def loss(z: Column) -> Column:
-        return F.when(z >= 1, 0.0).when(z >= -1, (1 - z) * (1 - z)).otherwise(-4 * z)
+    def ratio(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        return np.divide(x, y, out=np.zeros(len(x)), where=y > 0)
 
-    y = [F.when(F.col("label") == c, 1.0).otherwise(-1.0) for c, _, _ in sides]
-    s = [F.when(F.col("label") == c, own / n).otherwise(others / n) for c, own, others in sides]
-    penalty = F.when(F.col("term") == "", 0.0).otherwise(alpha)
-    terms = start
+    value = objective(a, b, inner)
     for _ in range(MAX_STEPS):
-        rows = labels.join(multiply(terms, "term", "song_id", "w"), "song_id").withColumn("z", each(lambda k: y[k] * F.col("_sum")[k]))
-        slopes = each(lambda k: s[k] * y[k] * F.when(F.col("z")[k] >= 1, 0.0).when(F.col("z")[k] >= -1, 2 * (F.col("z")[k] - 1)).otherwise(-4.0))
-        bends = each(lambda k: s[k] * F.when((F.col("z")[k] < 1) & (F.col("z")[k] >= -1), 2.0).otherwise(0.0))
-        rows = stored(rows.select("song_id", "label", "z", slopes.alias("slope"), bends.alias("bend")), "linear-rows")
-        state = terms.join(multiply(rows, "song_id", "term", "slope"), "term", "left").select(
-            "term", "w", each(lambda k: F.lit(0.0)).alias("move"), each(lambda k: -added(k) - penalty * F.col("w")[k]).alias("left"))
-        state = stored(state, "linear-terms").withColumn("way", F.col("left"))
-        first = left = total(state, dot("left", "left"))[0]
-        if first**0.5 <= alpha * TOLERANCE:
+        z = y * (inner + b)
+        pull = s * y * np.where(z >= 1, 0.0, np.where(z >= -1, -2 * (1 - z), -4.0)) / n
+        left = alpha * a + pull
+        gradient = np.sqrt(np.maximum((left * multiply(left)).sum(0), 0.0) + left.sum(0) ** 2)
+        if (gradient <= alpha * TOLERANCE).all():
             break
-        goal = max(first * min(0.01, first**0.5), (alpha * TOLERANCE) ** 2 / 4)
-        while left > goal:
-            along = rows.join(multiply(state, "term", "song_id", "way"), "song_id")
-            along = stored(along.select("song_id", "_sum", each(lambda k: F.col("bend")[k] * F.col("_sum")[k]).alias("bent")), "linear-rows")
-            size = left / (total(along, dot("_sum", "bent"))[0] + total(state, penalty * dot("way", "way"))[0])
-            state = state.join(multiply(along, "song_id", "term", "bent"), "term", "left").select(
-                "term", "w", "way", each(lambda k: F.col("move")[k] + size * F.col("way")[k]).alias("move"),
-                each(lambda k: F.col("left")[k] - size * (added(k) + penalty * F.col("way")[k])).alias("left"))
-            state = stored(state, "linear-terms")
-            before, left = left, total(state, dot("left", "left"))[0]
-            state = state.withColumn("way", each(lambda k: F.col("left")[k] + left / before * F.col("way")[k]))
-        # The longest of some steps that lowers the objective enough.
-        steps = [0.0, *(0.5**k for k in range(12))]
-        moved = rows.join(multiply(state, "term", "song_id", "move"), "song_id")
-        losses = total(moved, *[sum(s[k] * loss(F.col("z")[k] + step * y[k] * F.col("_sum")[k]) for k in models) for step in steps])
-        ww, wm, mm = total(state, *[penalty * dot(*pair) for pair in (("w", "w"), ("w", "move"), ("move", "move"))])
-        slope = total(moved, dot("slope", "_sum"))[0] + wm
-        values = [x + ww / 2 + step * wm + step**2 * mm / 2 for x, step in zip(losses, steps)]
-        step = next((t for t, value in zip(steps[1:], values[1:]) if value <= values[0] + 1e-4 * t * slope + 1e-14), steps[-1])
-        terms = stored(state.select("term", each(lambda k: F.col("w")[k] + step * F.col("move")[k]).alias("w")), "linear-terms")
-    return terms
+        bent = (z < 1) & (z >= -1)
+        bent[:, ~bent.any(0)] = True
+        share = bent / (1 + ridge)
+        goal = np.where(bent, a, np.where(z < -1, 4 * s * y / (n * alpha), 0.0))
+        goal -= share * (goal.sum(0) / share.sum(0))
+        inner_goal = multiply(goal)
+        rest = bent * (inner_goal + ridge * goal - y)
+
+        def downhill(rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The scaled rest less its mean, and that mean, which is the intercept's opposite."""
+            mean = (share * rest).sum(0) / share.sum(0)
+            return share * (rest - mean), mean
+
+        scaled, mean = downhill(rest)
+        size = (rest * scaled).sum(0)
+        small = size * np.maximum(np.minimum(0.01, gradient / alpha), 0.1 * alpha * TOLERANCE / np.maximum(gradient, alpha * TOLERANCE)) ** 2
+        way = -scaled
+        for _ in range(n):
+            if (size <= small).all():
+                break
+            along = multiply(way)
+            bend = bent * (along + ridge * way)
+            length = ratio(size, (way * bend).sum(0))
+            goal, inner_goal, rest = goal + length * way, inner_goal + length * along, rest + length * bend
+            scaled, mean = downhill(rest)
+            before, size = size, (rest * scaled).sum(0)
+            way = ratio(size, before) * way - scaled
+        a_move, b_move, inner_move = goal - a, -mean - b, inner_goal - inner
+        slope = (pull * (inner_move + b_move)).sum(0) + alpha * (inner * a_move).sum(0)
+        step = np.ones(len(b))
+        while (high := (new := objective(a + step * a_move, b + step * b_move, inner + step * inner_move)) > value + 1e-4 * step * slope + 1e-14).any() and step.min() > 1e-9:
+            step[high] /= 2
+        a, b, inner, value = a + step * a_move, b + step * b_move, inner + step * inner_move, new
+    return a, b
 
 
 def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA, classes: list | None = None,
@@ -219,7 +286,7 @@ def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA
     ``weights`` holds ``song_id, term, weight`` of training documents
     restricted to the vocabulary; ``labels`` holds ``song_id, label`` of every
     training document (documents without terms still count in n).  Every
-    document counts; beyond ``fit_rows``, that many are solved first, as a start.
+    document counts; beyond ``fit_rows``, their inner products are not held at once.
     """
     spark = weights.sparkSession
     labels = labels.select("song_id", "label").where("label is not null")
@@ -232,24 +299,25 @@ def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA
     binary = len(classes) == 2
     sides = [(c, balanced.get(c, 1.0), balanced.get(classes[0], 1.0) if binary else 1.0) for c in (classes[1:] if binary else classes)]
 
-    chosen = labels.orderBy(F.xxhash64("song_id"), "song_id").limit(fit_rows).collect()
-    label, n = np.array([r["label"] for r in chosen]), len(chosen)
+    rows = labels.orderBy(F.xxhash64("song_id"), "song_id").toArrow()
+    label, n = rows["label"].to_numpy(), rows.num_rows
     kind = labels.schema["song_id"].dataType.simpleString()
-    places = spark.createDataFrame([(r["song_id"], k) for k, r in enumerate(chosen)], f"song_id {kind}, row long")
+    places = spark.createDataFrame(pa.table({"song_id": rows["song_id"], "row": np.arange(n)}), f"song_id {kind}, row long")
     entries = weights.join(F.broadcast(places), "song_id").select("row", F.xxhash64("term").alias("term"), F.col("weight").alias("x"))
-    gram = _inner_products(entries, n)
-    solved = [_solve(gram, np.where(label == c, 1.0, -1.0), np.where(label == c, own, others), alpha) for c, own, others in sides]
-    intercepts = [b for _, b in solved]
-    shares = spark.createDataFrame(
-        [(r["song_id"], [float(a[k]) for a, _ in solved]) for k, r in enumerate(chosen)], f"song_id {kind}, a array<double>")
+    y = np.column_stack([np.where(label == c, 1.0, -1.0) for c, _, _ in sides])
+    s = np.column_stack([np.where(label == c, own, others) for c, own, others in sides])
+    if n > fit_rows:
+        a, intercepts = _search(_multiplier(entries, n), y, s, alpha)
+    else:
+        gram = _inner_products(entries, n)
+        solved = [_solve(gram, y[:, k], s[:, k], alpha) for k in range(len(sides))]
+        a, intercepts = np.column_stack([own for own, _ in solved]), [b for _, b in solved]
+    lists = pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * len(sides), a.ravel())
+    shares = spark.createDataFrame(pa.table({"song_id": rows["song_id"], "a": lists}), f"song_id {kind}, a array<double>")
     # Terms of none of these documents have zeros.
     sums = [F.coalesce(F.sum(F.col("weight") * F.col("a")[k]), F.lit(0.0)) for k in range(len(sides))]
     table = weights.join(F.broadcast(shares), "song_id", "left").groupBy("term").agg(F.array(*sums).alias("w"))
-    if total > n:
-        start = table.unionByName(spark.createDataFrame([("", intercepts)], "term string, w array<double>"))
-        table = _minimize(weights.join(labels.select("song_id"), "song_id", "left_semi"), labels, stored(start, "linear-terms"), sides, total, alpha)
-        intercepts = table.where("term = ''").first()["w"]
-        table = table.where("term != ''")
+    intercepts = [float(b) for b in intercepts]
     if binary:
         intercepts, table = [0.0, *intercepts], table.select("term", F.array(F.lit(0.0), F.col("w")[0]).alias("w"))
     return LinearModel(classes, intercepts, table)

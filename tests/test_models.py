@@ -125,3 +125,21 @@ def test_huber_minimizes_over_all_rows_whatever_gives_the_start(spark):
     assert want.keys() == got.keys() == {"t0", "t1", "once"}
     assert all(np.allclose(got[term], want[term], rtol=0.01, atol=1e-5) for term in want)
     assert np.allclose(started.intercepts, whole.intercepts, rtol=0.01, atol=1e-5)
+
+
+def test_huber_beyond_held_rows_takes_few_jobs(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, f"t{j}", float(0.2 + rng.random() + (j == i % 3))) for i in range(60) for j in rng.choice(12, 5, replace=False)]
+    weights = spark.createDataFrame(rows, "song_id long, term string, weight double")
+    labels = spark.createDataFrame([(i, i % 3) for i in range(60)], "song_id long, label int")
+    exact = fit_huber_linear(weights, labels, alpha=0.01)
+    context = spark.sparkContext
+    context.setJobGroup("beyond-held-rows", "fit without all inner products at once")
+    model = fit_huber_linear(weights, labels, alpha=0.01, fit_rows=20)
+    jobs = len(context.statusTracker().getJobIdsForGroup("beyond-held-rows"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    want, got = ({r.term: r.w for r in m.weights.collect()} for m in (exact, model))
+    assert want.keys() == got.keys()
+    assert all(np.allclose(got[term], want[term], rtol=0.01, atol=1e-5) for term in want)
+    assert np.allclose(model.intercepts, exact.intercepts, rtol=0.01, atol=1e-5)
+    assert jobs < 400, jobs
