@@ -8,6 +8,7 @@ works for any store that Spark reads) and scanned like the rest, by the executor
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import reduce
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from cadence.functions.text import lines_of
 
 MOUNTED_AT_ONCE = 1000  # files in one mount table
+# How Hadoop writes out a file's status; the greedy match leaves any such words to the name.
+_ENTRY = re.compile(r"(.*); isDirectory=(true|false)(?:; length=(\d+))?;", re.DOTALL)
 
 
 def _is_skipped(path: str) -> bool:
@@ -24,30 +27,39 @@ def _is_skipped(path: str) -> bool:
     return any(name.startswith(".") or name.startswith("_") and "=" not in name or name.endswith("._COPYING_") for name in path.split("/"))
 
 
-def _listed(spark: SparkSession, root: str, suffix: str) -> tuple[str, list[tuple[str, str, int]]]:
-    """The folder's full name, and each file below it: relative path, address and size.
+def _listed(spark: SparkSession, root: str, suffix: str) -> tuple[str, list[tuple[str, int]]]:
+    """The folder's full name, and each file below it: relative path and size.
 
     Names and sizes pass through the driver, as they do when Spark plans a scan.
+    A folder's entries arrive as one text, since a call for each file takes too long.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(root)
     store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     base = store.makeQualified(folder).toString().rstrip("/") + "/"
-    found, entries = [], store.listFiles(folder, True)
-    while entries.hasNext():
-        entry = entries.next()
-        path = entry.getPath()
-        name = path.toString()
-        if name.endswith(suffix):
-            found.append((name.removeprefix(base), path.toUri().toString(), entry.getLen()))
+    found, folders = [], [base]
+    while folders:
+        inside = folders.pop()
+        listed = store.listStatus(jvm.org.apache.hadoop.fs.Path(inside))
+        # No name holds a slash, so none looks like the beginning of an entry.
+        entries = jvm.org.apache.commons.lang3.ArrayUtils.toString(listed).split("{path=" + inside)[1:]
+        if len(entries) != len(listed):
+            raise ValueError(f"cannot read the listing of {inside}")
+        for entry in entries:
+            name, is_folder, size = _ENTRY.match(entry).groups()
+            if is_folder == "true":
+                folders.append(f"{inside}{name}/")
+            elif name.endswith(suffix):
+                found.append(((inside + name).removeprefix(base), int(size)))
     return base, found
 
 
-def _mounted(spark: SparkSession, files: list[tuple[str, str, int]]) -> DataFrame:
-    """Contents of single files, read under plain names."""
+def _mounted(spark: SparkSession, base: str, files: list[str]) -> DataFrame:
+    """Contents of single files below ``base``, read under plain names."""
     table = f"files{uuid.uuid4().hex}"
-    links = {f"fs.viewfs.mounttable.{table}.link./{k}": address for k, (_, address, _) in enumerate(files)}
+    links = {f"fs.viewfs.mounttable.{table}.link./{k}": spark._jvm.org.apache.hadoop.fs.Path(base + path).toUri().toString() for k, path in enumerate(files)}
     contents = spark.read.format("binaryFile").options(**links).load([f"viewfs://{table}/{k}" for k in range(len(files))])
-    names = spark.createDataFrame([(f"viewfs://{table}/{k}", path) for k, (path, _, _) in enumerate(files)], "mounted string, name string")
+    names = spark.createDataFrame([(f"viewfs://{table}/{k}", path) for k, path in enumerate(files)], "mounted string, name string")
     return contents.join(F.broadcast(names), F.col("path") == F.col("mounted")).select(F.col("name").alias("path"), F.col("content").cast("string").alias("text"))
 
 
@@ -60,9 +72,9 @@ def read_text_files(spark: SparkSession, root: str, suffix: str = ".txt") -> Dat
     base, files = _listed(spark, root, suffix)
     plain = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=f"*{suffix}").load(root)
     parts = [plain.select(F.substring("path", len(base) + 1, 1 << 30).alias("path"), F.col("content").cast("string").alias("text"))]
-    skipped = [f for f in files if f[2] and _is_skipped(f[0])]
-    parts += [_mounted(spark, skipped[k : k + MOUNTED_AT_ONCE]) for k in range(0, len(skipped), MOUNTED_AT_ONCE)]
-    parts.append(spark.createDataFrame([(path, "") for path, _, size in files if not size], "path string, text string"))
+    skipped = [path for path, size in files if size and _is_skipped(path)]
+    parts += [_mounted(spark, base, skipped[k : k + MOUNTED_AT_ONCE]) for k in range(0, len(skipped), MOUNTED_AT_ONCE)]
+    parts.append(spark.createDataFrame([(path, "") for path, size in files if not size], "path string, text string"))
     return reduce(DataFrame.union, parts)
 
 

@@ -12,6 +12,7 @@ import pytest
 from cadence.operators.charts import genre_charts
 from cadence.operators.choruses import find_choruses, longest_repeat
 from cadence.operators.suggestions import suggest_artists
+from cadence.sources import files
 from cadence.sources.files import read_list_lines, read_text_folders
 from cadence.streaming import jobs as streams
 from cadence.streaming.fetch_counts import count_fetches, current_counts
@@ -36,6 +37,21 @@ def test_no_file_and_no_character_is_lost(spark):
     assert read_text_folders(spark, tempfile.mkdtemp(prefix="none-")).count() == 0
 
 
+
+def test_listing_asks_once_per_folder(spark, tmp_path, monkeypatch):
+    # Made-up names, one of them like the listing's own words.
+    names = [f"rock/song {k}.txt" for k in range(200)] + ["_a; isDirectory=true; length=9; b.txt", "pop/new/{path=x.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("la")
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *given, **named: calls.append(1) or send(*given, **named))
+    _, found = files._listed(spark, str(tmp_path), ".txt")
+    assert sorted(entry[0] for entry in found) == sorted(names) and all(entry[-1] == 2 for entry in found)
+    assert len(calls) < 200
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
