@@ -4,8 +4,9 @@ A bigram counted c times enters the filter once for each level 1..1 + log2(c).
 Probing level after level until one is missing gives the quantised count back.
 The filter is built in sections, each by one task from all partial counts of its
 range of hashes.  Word counts are exact: the commonest words are a table of
-bounded size that every worker holds, and all others are joined.  Bigrams are those
-of two common words; a rarer word, or one after it, has its own frequency alone.
+bounded size that every worker holds, and all others are joined.  Every bigram
+counts.  One that begins with a rarer word lies in that word's section of the filter,
+next to how often the word has a successor.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.stored import stored
-from cadence.llm.text_arrays import Words, chunks, pair_hashes, words
+from cadence.llm.text_arrays import Words, chunks, mix, pair_hashes, words
 from cadence.sources.tables import read_table
 
-COMMON_WORDS = 1 << 18  # words whose counts every worker holds, and whose bigrams count
+COMMON_WORDS = 1 << 18  # words whose counts every worker holds
 FILTER_BYTES = 256 << 20  # of the filter that workers hold at a time; more means more passes
 SECTION_TOKENS = 1 << 21  # bigram occurrences behind one section
 FLUSH = 1 << 21  # hashes gathered in a task before they are summed and sent on
@@ -40,6 +41,24 @@ def _tokens(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, starts
 
 
+def _beside(first: np.ndarray, hashes: np.ndarray, shift: np.uint64) -> np.ndarray:
+    """The hashes, moved to the sections of the words ``first``."""
+    low = (np.uint64(1) << shift) - np.uint64(1)
+    return first & ~low | hashes & low
+
+
+def _as_first(first: np.ndarray, shift: np.uint64) -> np.ndarray:
+    """Under which hashes the filter counts the bigrams that begin with these rarer words."""
+    return _beside(first, mix(first + _ODD[0]), shift)
+
+
+def _bigrams(before: np.ndarray, tokens: np.ndarray, rarer: np.ndarray, shift: np.uint64) -> np.ndarray:
+    """Hashes of the bigrams in the filter; ``rarer`` marks those that begin with a rarer word."""
+    pairs = pair_hashes(before, tokens)
+    pairs[rarer] = _beside(before[rarer], pairs[rarer], shift)
+    return pairs
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     hashes, counts = (np.concatenate(x) for x in zip(*parts))
     order = np.argsort(hashes)
@@ -72,13 +91,12 @@ def _count_words(batches):
 
 
 def _send_bigrams(section_bits: int, common):
+    shift = np.uint64(64 - section_bits)
+
     def pairs(found: Words) -> np.ndarray:
         tokens, before, starts = _tokens(found)
-        is_common = _look_up(*common.value, tokens) > 0
-        after = np.append(True, is_common[:-1])
-        after[starts] = True
-        both = is_common & after
-        return pair_hashes(before[both], tokens[both])
+        rarer = _contexts(_look_up(*common.value, tokens), starts, common.value) == 0
+        return np.concatenate((_bigrams(before, tokens, rarer, shift), _as_first(before[rarer], shift)))
 
     def send(batches):
         for hashes, counts in _partial_counts(batches, pairs):
@@ -162,35 +180,52 @@ def _look_up(table: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> np.nd
     return np.where(table[at] == unique, counts[at], 0)[inverse]
 
 
-def _lists(chosen: np.ndarray, starts: np.ndarray, tokens: np.ndarray) -> pa.ListArray:
-    """The chosen tokens, one list per text."""
+def _contexts(known: np.ndarray, starts: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The counts of what stands before each token: 0 for rarer words; a text begins as often as one ends."""
+    context = np.append(0, known[:-1])
+    context[starts] = _look_up(*common, np.array([_END]))[0]
+    return context
+
+
+def _lists(chosen: np.ndarray, starts: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """The chosen tokens' values, one list per text."""
     ends = np.add.accumulate(np.add.reduceat(chosen, starts, dtype=np.int64))
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(tokens[chosen].view(np.int64)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)), pa.int32()), pa.array(values[chosen]))
 
 
 def _scorer(model, first: bool, last: bool, keep: list[str]):
     """Scores of one pass: bigrams are scored where their section is held, all other tokens in the first pass."""
     def score(batches):
-        common, bigrams, in_filter, floor = model.value
+        common, bigrams, in_filter, floor, whole = model.value
         for batch in chunks(batches, "text"):
             tokens, before, starts = _tokens(words(batch.column("text")))
             known = _look_up(*common, tokens)
-            context = np.append(0, known[:-1])
-            context[starts] = _look_up(*common, np.array([_END]))[0]
-            pairs = pair_hashes(before, tokens)
-            paired = (known > 0) & (context > 0) & in_filter[pairs >> bigrams.shift]
+            context = _contexts(known, starts, common)
+            rarer = context == 0
+            pairs = _bigrams(before, tokens, rarer, bigrams.shift)
+            # Training texts lack what a whole table lacks, and its bigrams.
+            paired = in_filter[pairs >> bigrams.shift] & ~(whole & (rarer | (known == 0)))
             own = np.flatnonzero(paired & bigrams.holds(pairs))
+            context = context.astype(float)
+            few = own[rarer[own]]
+            context[few] = bigrams.counts(_as_first(before[few], bigrams.shift))
             together = np.zeros(len(tokens))
-            together[own] = np.minimum(1.0, bigrams.counts(pairs[own]) / context[own])
+            together[own] = np.where(context[own] > 0, np.minimum(1.0, bigrams.counts(pairs[own]) / np.maximum(context[own], 1.0)), 0.0)
             now = ~paired if first else np.zeros(len(tokens), bool)
             now[own] = True
-            logs = np.where(now, np.log10(BIGRAM_WEIGHT * together + (1 - BIGRAM_WEIGHT) * (known + 0.5) / floor), 0.0)
+            now[known == 0] = first
+            logs = np.where(now, np.log10(BIGRAM_WEIGHT * np.where(known > 0, together, 0.0) + (1 - BIGRAM_WEIGHT) * (known + 0.5) / floor), 0.0)
             columns = {name: batch.column(name) for name in keep + ([] if last else ["text"])}
             columns["score"] = pa.array(np.add.reduceat(logs, starts) + batch.column("score").to_numpy())
             if first:
                 columns |= {
                     "n_tokens": pa.array(np.diff(np.append(starts, len(tokens)))), "n_known": pa.array(np.add.reduceat(known > 0, starts, dtype=np.int64)),
-                    "base_score": pa.array(np.add.reduceat(np.log10((known + 0.5) / floor), starts)), "rest": _lists(known == 0, starts, tokens)}
+                    "base_score": pa.array(np.add.reduceat(np.log10((known + 0.5) / floor), starts)), "rest": _lists(known == 0, starts, tokens.view(np.int64)),
+                    "together": _lists(known == 0, starts, together)}
+            else:
+                found = together[known == 0] + batch.column("together").flatten().to_numpy()
+                together[known == 0] = found
+                columns["together"] = _lists(known == 0, starts, together)
             yield pa.RecordBatch.from_pydict(columns)
 
     return score
@@ -234,26 +269,28 @@ def score_texts(documents: DataFrame, training: DataFrame, common_words: int = C
     floor = total + 0.5 * (distinct + 1)
     scored = documents.select("doc_id", "text", F.lit(0.0).alias("score"))
     fields = {"doc_id": documents.schema["doc_id"].dataType.simpleString()}
-    sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "rest": "array<long>"}
+    sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "rest": "array<long>", "together": "array<double>"}
     for k, group in enumerate(groups):
         sections = [(r.section, bytes(r.bits)) for r in built.where(F.col("section").isin(group)).select("section", "bits").collect()] if group else []
-        model = spark.sparkContext.broadcast((common, FrequencyFilter(section_bits, sections), in_filter, floor))
+        model = spark.sparkContext.broadcast((common, FrequencyFilter(section_bits, sections), in_filter, floor, held == distinct))
         last = k == len(groups) - 1
         new = {} if k else sums
         schema = fields | ({} if last else {"text": "string"}) | {"score": "double"} | new
         scored = scored.mapInArrow(_scorer(model, not k, last, list(fields)), ", ".join(f"{n} {t}" for n, t in schema.items()))
         fields |= new
     if held < distinct:
-        scored = _add_rarer_words(stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores"), counted.where(step < lowest))
+        scored = _add_rarer_words(stored(scored.withColumn("row", F.monotonically_increasing_id()), "scores"), counted.where(step < lowest), floor)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
-def _add_rarer_words(scored: DataFrame, rarer: DataFrame) -> DataFrame:
+def _add_rarer_words(scored: DataFrame, rarer: DataFrame, floor: float) -> DataFrame:
     """Complete counts and scores, in which words beyond the table count as unseen so far."""
-    known = scored.select("row", F.explode("rest").alias("word")).join(rarer, "word")
-    known = known.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(2 * F.col("n") + 1)).alias("more"))
-    more = {"n_known": "more_known", "base_score": "more", "score": "more"}
-    return scored.drop("rest").join(known, "row", "left").withColumns({c: F.col(c) + F.coalesce(m, F.lit(0)) for c, m in more.items()})
+    chance = BIGRAM_WEIGHT * F.col("together") + (1 - BIGRAM_WEIGHT) * (F.col("n") + 0.5) / floor
+    known = scored.select("row", F.inline(F.arrays_zip("rest", "together"))).join(rarer.withColumnRenamed("word", "rest"), "rest")
+    known = known.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(2 * F.col("n") + 1)).alias("more"),
+                                     F.sum(F.log10(chance / ((1 - BIGRAM_WEIGHT) * 0.5 / floor))).alias("more_score"))
+    more = {"n_known": "more_known", "base_score": "more", "score": "more_score"}
+    return scored.drop("rest", "together").join(known, "row", "left").withColumns({c: F.col(c) + F.coalesce(m, F.lit(0)) for c, m in more.items()})
 
 
 def held_out_scores(spark: SparkSession, folder: str) -> DataFrame:
