@@ -7,17 +7,15 @@ Songs of unlisted artists are judged by a model of all labelled songs.
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import artist_match_key
-from cadence.operators.features import fit_vocabulary, term_counts, term_frequencies
-from cadence.operators.naive_bayes import fit_multinomial_nb
-from cadence.operators.scoring import TIE_TOLERANCE, class_scores, class_sizes, predict
+from cadence.operators.features import term_counts, term_frequencies
+from cadence.operators.naive_bayes import held_out_multinomial_scores
+from cadence.operators.scoring import TIE_TOLERANCE, class_scores, predict
 from cadence.operators.tuning import FOLDS, assign_folds
 from cadence.plans.classify import build_term_data, fit_multinomial, model_rows, published_split_docs, train_full_model
 from cadence.sources.stored import stored
@@ -36,17 +34,9 @@ def held_out_scores(rows: DataFrame, folds: int = FOLDS) -> DataFrame:
     ``rows`` holds ``song_id, label, cleaned_lyrics``.  ``scores`` follow ``classes``,
     the labels that the model knows; ``n_terms`` counts the song's terms that it knows.
     """
-    docs = stored(assign_folds(rows.select("song_id", "label")), "folds")
-    counts = stored(term_counts(rows.join(docs.select("song_id", "fold"), "song_id"), carry=("label", "fold")), "terms")
-    parts = []
-    for fold in range(folds):
-        others = F.col("fold") != fold
-        training = docs.where(others)
-        vocabulary = stored(fit_vocabulary(counts.where(others), training.count()), "vocabulary")
-        weights = stored(term_frequencies(counts, vocabulary), "term-weights")
-        model = fit_multinomial_nb(weights.where(others), sorted(class_sizes(training)), vocabulary.count())
-        parts.append(_scored(model, weights.where(~others), docs.where(~others)))
-    return stored(reduce(DataFrame.union, parts), "held-out-scores")
+    placed = assign_folds(rows.select("song_id", "label")).select("song_id", "fold")
+    texts = stored(rows.join(placed, "song_id"), "texts-by-fold")
+    return stored(held_out_multinomial_scores(texts, folds), "held-out-scores")
 
 
 def audit_genre_labels(songs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from cadence.operators.genre_tree import genre_tree
 from cadence.operators.intervals import report_intervals
-from cadence.plans.label_checks import audit_genre_labels, fit_isotonic, genre_probabilities, place_unlisted_artists
+from cadence.plans.label_checks import audit_genre_labels, fit_isotonic, genre_probabilities, held_out_scores, place_unlisted_artists
 
 SONG = "song_id long, genre string, group int, isTraining int, cleaned_lyrics string"
 
@@ -72,6 +72,17 @@ def test_doubtful_labels_are_judged_without_the_song(spark):
     assert all(found[i].margin == pytest.approx(margin) for i, (_, margin) in expected.items())
 
 
+def test_more_folds_take_no_more_jobs(spark):
+    rows = spark.createDataFrame([(r[0], r[2], r[4]) for r in _rows(3) if r[2] and r[4] is not None], "song_id long, label int, cleaned_lyrics string")
+    context, jobs = spark.sparkContext, {}
+    for folds in (2, 6):
+        context.setJobGroup(f"held-out-{folds}", "judge songs by the other folds")
+        assert held_out_scores(rows, folds).count() == rows.count()
+        jobs[folds] = len(context.statusTracker().getJobIdsForGroup(f"held-out-{folds}"))
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[6] <= jobs[2] + 3, jobs
+
+
 def test_probabilities_match_a_plain_fit(spark):
     rows = _rows(2)
     model = [r for r in rows if r[2] and r[4] is not None]
