@@ -56,17 +56,19 @@ def class_scores(model: LinearModel, features: DataFrame, docs: DataFrame, key:
 
 
 def predict(model: LinearModel, features: DataFrame, docs: DataFrame, key: str = "song_id",
-            value: str = "x", out: str = "prediction") -> DataFrame:
+            value: str = "x", out: str = "prediction", unit: bool = False) -> DataFrame:
     """Add ``out`` to every row of ``docs``; documents without known terms still get one.
 
-    ``features`` holds ``key, term, value`` rows of the documents.  A model without
+    ``features`` holds ``key, term, value`` rows of the documents; with ``unit`` the values
+    of each document's known terms are scaled to unit length.  A model without
     classes predicts nothing, so no rows are left.
     """
     k = len(model.classes)
     if not k:
         return docs.where(F.lit(False)).withColumn(out, F.lit(None).cast("int"))
+    length = F.sqrt(F.sum(F.col(value) * F.col(value))) if unit else F.lit(1.0)
     sums = features.join(model.weights, "term").groupBy(key).agg(
-        *[F.sum(F.col(value) * F.col("w")[i]).alias(f"_s{i}") for i in range(k)])
+        *[(F.sum(F.col(value) * F.col("w")[i]) / length).alias(f"_s{i}") for i in range(k)])
     scored = docs.join(sums, key, "left")
     scores = [F.lit(float(b)) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) for i, b in enumerate(model.intercepts)]
     return scored.withColumn(out, argmax_label(scores, model.classes)).drop(*[f"_s{i}" for i in range(k)])

@@ -96,3 +96,19 @@ def test_corpus_stream_forgets_songs_that_lost_their_lyrics(spark):
         streams.run_to_completion(streams.catalog_to_corpus(fetches, artists, base, f"{base}/_checkpoint"))
         counts.append(streams.current_corpus(spark, base, columns).count())
     assert counts == [1, 0]
+
+
+def test_new_texts_are_scored_with_one_join_of_their_terms(spark):
+    from cadence.operators.features import term_counts, term_frequencies
+    from cadence.operators.scoring import predict
+    from cadence.plans.classify import score_texts, train_full_model
+
+    songs = [(i, 1 + i % 3, f"{'aa bb cc'.split()[i % 3]} w{i % 4} w{i % 5}") for i in range(30)]
+    model = train_full_model(spark.createDataFrame(songs, "song_id long, group int, cleaned_lyrics string"))
+    new = spark.createDataFrame([(1, "aa aa w1"), (2, "bb w2 zz"), (3, "zz"), (4, "")], "song_id long, lyrics string")
+    scored = score_texts(model, new, "lyrics")
+    weights = term_frequencies(term_counts(new, text="lyrics"), model.vocabulary).withColumnRenamed("weight", "x")
+    plain = predict(model.model, weights, new.select("song_id"))
+    assert {r.song_id: r.predicted_group for r in scored.collect()} == {r.song_id: r.prediction for r in plain.collect()}
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2 and "Window" not in plan, plan
