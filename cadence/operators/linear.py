@@ -222,11 +222,14 @@ def _search(multiply, y: np.ndarray, s: np.ndarray, alpha: float) -> tuple[np.nd
     The steps are those of ``_solve``; conjugate gradients solve each linear system
     among the coefficients that add up to zero, as those of the minimum do.  The
     objective bends by ``alpha`` at least, so the gradient bounds the distance
-    from the minimum.
+    from the minimum.  A model whose system is solved waits for the others: going on
+    would only magnify rounding errors.
     """
     n = len(y)
     a, b, inner = np.zeros(y.shape), np.zeros(y.shape[1]), np.zeros(y.shape)
     ridge = n * alpha / (2 * s)
+    # What is left of a linear system of this size moves its solution by a tenth of the tolerance at most.
+    enough = (0.1 * TOLERANCE) ** 2 * (ridge / (1 + ridge)).min(0)
 
     def objective(a: np.ndarray, b: np.ndarray, inner: np.ndarray) -> np.ndarray:
         z = y * (inner + b)
@@ -240,40 +243,50 @@ def _search(multiply, y: np.ndarray, s: np.ndarray, alpha: float) -> tuple[np.nd
         z = y * (inner + b)
         pull = s * y * np.where(z >= 1, 0.0, np.where(z >= -1, -2 * (1 - z), -4.0)) / n
         left = alpha * a + pull
-        gradient = np.sqrt(np.maximum((left * multiply(left)).sum(0), 0.0) + left.sum(0) ** 2)
-        if (gradient <= alpha * TOLERANCE).all():
-            break
         bent = (z < 1) & (z >= -1)
         bent[:, ~bent.any(0)] = True
         share = bent / (1 + ridge)
         goal = np.where(bent, a, np.where(z < -1, 4 * s * y / (n * alpha), 0.0))
         goal -= share * (goal.sum(0) / share.sum(0))
-        inner_goal = multiply(goal)
+        inner_left, inner_goal = np.hsplit(multiply(np.column_stack((left, goal))), 2)
+        gradient = np.sqrt(np.maximum((left * inner_left).sum(0), 0.0) + left.sum(0) ** 2)
+        found = gradient <= alpha * TOLERANCE
+        if found.all():
+            break
         rest = bent * (inner_goal + ridge * goal - y)
 
-        def downhill(rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """The scaled rest less its mean, and that mean, which is the intercept's opposite."""
+        def downhill(rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The scaled rest less its mean, its size, and that mean, which is the intercept's opposite."""
             mean = (share * rest).sum(0) / share.sum(0)
-            return share * (rest - mean), mean
+            scaled = share * (rest - mean)
+            return scaled, (scaled * (rest - mean)).sum(0), mean
 
-        scaled, mean = downhill(rest)
-        size = (rest * scaled).sum(0)
+        scaled, size, mean = downhill(rest)
         small = size * np.maximum(np.minimum(0.01, gradient / alpha), 0.1 * alpha * TOLERANCE / np.maximum(gradient, alpha * TOLERANCE)) ** 2
-        way = -scaled
+
+        def moves() -> tuple[np.ndarray, ...]:
+            """The way from here to the goal, the slope at its start, and how much it bends; exact solutions bend by the whole slope."""
+            a_move, b_move, inner_move = goal - a, -mean - b, inner_goal - inner
+            slope = (pull * (inner_move + b_move)).sum(0) + alpha * (inner * a_move).sum(0)
+            return a_move, b_move, inner_move, slope, (bent * 2 * s * (inner_move + b_move) ** 2).sum(0) / n + alpha * (a_move * inner_move).sum(0)
+
+        way, going = -scaled, ~found
         for _ in range(n):
-            if (size <= small).all():
+            slope, curve = moves()[3:]
+            going &= ((size > small) | (slope > -0.9 * curve)) & (size > enough)
+            if not going.any():
                 break
+            way[:, ~going] = 0.0
             along = multiply(way)
             bend = bent * (along + ridge * way)
             length = ratio(size, (way * bend).sum(0))
             goal, inner_goal, rest = goal + length * way, inner_goal + length * along, rest + length * bend
-            scaled, mean = downhill(rest)
-            before, size = size, (rest * scaled).sum(0)
+            before = size
+            scaled, size, mean = downhill(rest)
             way = ratio(size, before) * way - scaled
-        a_move, b_move, inner_move = goal - a, -mean - b, inner_goal - inner
-        slope = (pull * (inner_move + b_move)).sum(0) + alpha * (inner * a_move).sum(0)
+        a_move, b_move, inner_move, slope = (np.where(found, 0.0, move) for move in moves()[:4])
         step = np.ones(len(b))
-        while (high := (new := objective(a + step * a_move, b + step * b_move, inner + step * inner_move)) > value + 1e-4 * step * slope + 1e-14).any() and step.min() > 1e-9:
+        while (high := ((new := objective(a + step * a_move, b + step * b_move, inner + step * inner_move)) > value + 1e-4 * step * slope + 1e-14) & (step > 1e-9)).any():
             step[high] /= 2
         a, b, inner, value = a + step * a_move, b + step * b_move, inner + step * inner_move, new
     return a, b

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.evaluation import classification_report, confusion_matrix
 from cadence.operators.features import fit_vocabulary, term_counts, term_frequencies
-from cadence.operators.linear import balanced_class_weights, fit_huber_linear
+from cadence.operators.linear import _search, _solve, balanced_class_weights, fit_huber_linear
 from cadence.operators.naive_bayes import fit_multinomial_nb
 from cadence.operators.scoring import predict
 from cadence.operators.voting import hard_vote
@@ -143,3 +143,23 @@ def test_huber_beyond_held_rows_takes_few_jobs(spark):
     assert all(np.allclose(got[term], want[term], rtol=0.01, atol=1e-5) for term in want)
     assert np.allclose(model.intercepts, exact.intercepts, rtol=0.01, atol=1e-5)
     assert jobs < 400, jobs
+
+
+def test_huber_search_ends_when_one_class_is_easier_than_the_others():
+    for seed in range(8):
+        rng = np.random.default_rng(seed)
+        x, label = rng.random((300, 40)) * (rng.random((300, 40)) < 0.3), rng.integers(0, 3, 300)
+        x[label == 0, 0] += 3
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        gram, products = x @ x.T, []
+
+        def multiply(vectors):
+            products.append(vectors.shape)
+            assert len(products) <= 300, seed
+            return gram @ vectors
+
+        y = np.column_stack([np.where(label == c, 1.0, -1.0) for c in range(3)])
+        a, b = _search(multiply, y, np.ones(y.shape), 1e-4)
+        for k in range(3):
+            own, level = _solve(gram, y[:, k], np.ones(300), 1e-4)
+            assert np.allclose(x.T @ a[:, k], x.T @ own, rtol=0.01, atol=1e-5) and abs(b[k] - level) < 1e-4
