@@ -95,15 +95,18 @@ def _kernels(n: int):
     return products, add_tiles
 
 
+def _joined(tiles: pa.Table) -> np.ndarray:
+    """The values of all tiles, in order."""
+    return np.frombuffer(b"".join(tiles.sort_by("first")["tile"].to_pylist()))
+
+
 def _inner_products(entries: DataFrame, n: int) -> np.ndarray:
     """The n x n inner products of the rows in ``row, term, x``."""
     products, add_tiles = _kernels(n)
     kind = "first long, tile binary"
     tiles = entries.repartition(TERM_PARTS, "term").mapInArrow(products, kind)
-    summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).collect()
-    if not summed:
-        return np.zeros((n, n))
-    return np.frombuffer(b"".join(r.tile for r in sorted(summed, key=lambda r: r.first))).reshape(n, n)
+    summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).toArrow()
+    return _joined(summed).reshape(n, n) if summed.num_rows else np.zeros((n, n))
 
 
 def _solve(gram: np.ndarray, y: np.ndarray, s: np.ndarray, alpha: float) -> tuple[np.ndarray, float]:
@@ -184,9 +187,9 @@ def _packers(n: int):
             for batch in batches:
                 for packed in zip(*(batch.column(name) for name in ("row", "x", "start"))):
                     row, x, start = (np.frombuffer(v.as_buffer(), kind) for v, kind in zip(packed, (np.int32, float, np.int32)))
-                    uses = np.diff(np.append(start, len(row)))
+                    row, uses = row.astype(np.intp), np.diff(np.append(start, len(row)))
                     for column, total in zip(columns, out):
-                        total += np.bincount(row, x * np.repeat(np.add.reduceat(x * column[row], start), uses), n)
+                        total += np.bincount(row, x * np.repeat(np.add.reduceat(x * column.take(row), start), uses), n)
             out = out.ravel()
             for first in range(0, len(out), TILE_VALUES):
                 yield pa.RecordBatch.from_pydict({"first": [first], "tile": [out[first : first + TILE_VALUES].tobytes()]})
@@ -197,23 +200,25 @@ def _packers(n: int):
 
 
 def _multiplier(entries: DataFrame, n: int):
-    """A function that multiplies an array of ``n`` rows with the inner products of the rows in ``row, term, x``."""
+    """A function that multiplies an array of ``n`` rows with the inner products of the rows in ``row, term, x``.
+
+    The term weights are held by the executors, as every step reads them; the second function lets go of them.
+    """
     pack, multiplier = _packers(n)
     add_tiles = _kernels(n)[1]
     context, kind = entries.sparkSession.sparkContext, "first long, tile binary"
     packed = entries.repartition(4 * TERM_PARTS, "term").sortWithinPartitions("term").mapInArrow(pack, "row binary, x binary, start binary")
-    packed = stored(packed, "linear-entries").coalesce(TERM_PARTS)
+    # Each part sends a number per row and vector, so there are no more parts than can run at once.
+    packed = stored(packed, "linear-entries").coalesce(min(4 * TERM_PARTS, max(TERM_PARTS, context.defaultParallelism))).persist()
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
         sent = context.broadcast(vectors)
         tiles = packed.mapInArrow(multiplier(sent), kind)
-        summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).collect()
+        summed = tiles.repartition("first").sortWithinPartitions("first").mapInArrow(add_tiles, kind).toArrow()
         sent.destroy()
-        if not summed:
-            return np.zeros(vectors.shape)
-        return np.frombuffer(b"".join(r.tile for r in sorted(summed, key=lambda r: r.first))).reshape(vectors.shape[::-1]).T
+        return _joined(summed).reshape(vectors.shape[::-1]).T if summed.num_rows else np.zeros(vectors.shape)
 
-    return multiply
+    return multiply, packed.unpersist
 
 
 def _search(multiply, y: np.ndarray, s: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
@@ -320,7 +325,11 @@ def fit_huber_linear(weights: DataFrame, labels: DataFrame, alpha: float = ALPHA
     y = np.column_stack([np.where(label == c, 1.0, -1.0) for c, _, _ in sides])
     s = np.column_stack([np.where(label == c, own, others) for c, own, others in sides])
     if n > fit_rows:
-        a, intercepts = _search(_multiplier(entries, n), y, s, alpha)
+        multiply, let_go = _multiplier(entries, n)
+        try:
+            a, intercepts = _search(multiply, y, s, alpha)
+        finally:
+            let_go()
     else:
         gram = _inner_products(entries, n)
         solved = [_solve(gram, y[:, k], s[:, k], alpha) for k in range(len(sides))]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.evaluation import classification_report, confusion_matrix
 from cadence.operators.features import fit_vocabulary, term_counts, term_frequencies
-from cadence.operators.linear import _search, _solve, balanced_class_weights, fit_huber_linear
+from cadence.operators.linear import _multiplier, _search, _solve, balanced_class_weights, fit_huber_linear
 from cadence.operators.naive_bayes import fit_multinomial_nb
 from cadence.operators.scoring import predict
 from cadence.operators.voting import hard_vote
@@ -145,6 +145,19 @@ def test_huber_beyond_held_rows_takes_few_jobs(spark):
     assert jobs < 400, jobs
 
 
+def test_huber_products_read_held_term_weights(spark):
+    x = np.random.default_rng(6).random((50, 7)).round(3)
+    entries = spark.createDataFrame([(i, j, float(x[i, j])) for i in range(50) for j in range(7)], "row long, term long, x double")
+    held = spark.sparkContext._jsc.getPersistentRDDs
+    before = held().size()
+    multiply, let_go = _multiplier(entries, 50)
+    vectors = np.random.default_rng(7).random((50, 3))
+    assert np.allclose(multiply(vectors), x @ x.T @ vectors)
+    assert held().size() == before + 1
+    let_go()
+    assert held().size() == before
+
+
 def test_huber_search_ends_when_one_class_is_easier_than_the_others():
     for seed in range(8):
         rng = np.random.default_rng(seed)
